@@ -30,6 +30,7 @@ def running_scan(
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    last_before: Mapping[str, Column] | None = None,
     chunk_size: int = CHUNK,
 ) -> DataFrame:
     """Add running sums, running maxima and previous-row values per key.
@@ -37,9 +38,13 @@ def running_scan(
     ``order`` must be a numeric column, unique within a key.  ``sums`` and
     ``maxes`` map output names to expressions accumulated over rows up to and
     including the current one; ``previous`` maps output names to expressions
-    evaluated on the key's previous row (NULL on its first row).
+    evaluated on the key's previous row (NULL on its first row);
+    ``last_before`` maps output names to the last non-NULL value of an
+    expression on rows strictly before the current one (an as-of lookup).
+    Sums treat NULL as 0.
     """
     sums, maxes, previous = dict(sums or {}), dict(maxes or {}), dict(previous or {})
+    last_before = dict(last_before or {})
     keys = list(keys)
     chunk = "_scan_chunk"
     df = df.withColumn(chunk, F.floor(F.col(order) / chunk_size))
@@ -49,6 +54,8 @@ def running_scan(
     inner = [F.sum(e).over(upto).alias(f"_in_{n}") for n, e in sums.items()]
     inner += [F.max(e).over(upto).alias(f"_in_{n}") for n, e in maxes.items()]
     inner += [F.lag(e).over(part).alias(f"_in_{n}") for n, e in previous.items()]
+    earlier = part.rowsBetween(Window.unboundedPreceding, -1)
+    inner += [F.last(e, ignorenulls=True).over(earlier).alias(f"_in_{n}") for n, e in last_before.items()]
     if previous:
         inner.append((F.row_number().over(part) == 1).alias("_scan_first"))
     df = df.select("*", *inner)
@@ -56,25 +63,29 @@ def running_scan(
     aggs = [F.sum(e).alias(f"_ck_{n}") for n, e in sums.items()]
     aggs += [F.max(e).alias(f"_ck_{n}") for n, e in maxes.items()]
     aggs += [F.max_by(e, F.col(order)).alias(f"_ck_{n}") for n, e in previous.items()]
+    aggs += [F.max_by(e, F.when(e.isNotNull(), F.col(order))).alias(f"_ck_{n}") for n, e in last_before.items()]
     chunks = df.groupBy(*keys, chunk).agg(*aggs)
     by_chunk = Window.partitionBy(*keys).orderBy(chunk)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.sum(f"_ck_{n}").over(before).alias(f"_cr_{n}") for n in sums]
     carried += [F.max(f"_ck_{n}").over(before).alias(f"_cr_{n}") for n in maxes]
     carried += [F.lag(f"_ck_{n}").over(by_chunk).alias(f"_cr_{n}") for n in previous]
+    carried += [F.last(f"_ck_{n}", ignorenulls=True).over(before).alias(f"_cr_{n}") for n in last_before]
     chunks = chunks.select(*keys, chunk, *carried)
 
     out = df.join(chunks, on=[*keys, chunk], how="inner")
     results = []
     for n in sums:
-        results.append((F.col(f"_in_{n}") + F.coalesce(F.col(f"_cr_{n}"), F.lit(0))).alias(n))
+        results.append((F.coalesce(F.col(f"_in_{n}"), F.lit(0)) + F.coalesce(F.col(f"_cr_{n}"), F.lit(0))).alias(n))
     for n in maxes:
         results.append(F.greatest(F.col(f"_in_{n}"), F.col(f"_cr_{n}")).alias(n))
     for n in previous:
         results.append(
             F.when(F.col("_scan_first"), F.col(f"_cr_{n}")).otherwise(F.col(f"_in_{n}")).alias(n)
         )
-    names = set(sums) | set(maxes) | set(previous)
+    for n in last_before:
+        results.append(F.coalesce(F.col(f"_in_{n}"), F.col(f"_cr_{n}")).alias(n))
+    names = set(sums) | set(maxes) | set(previous) | set(last_before)
     drop = {chunk, "_scan_first"} | {f"_in_{n}" for n in names} | {f"_cr_{n}" for n in names}
     keep = [c for c in out.columns if c not in drop]
     return out.select(*keep, *results)

@@ -30,7 +30,11 @@ from barwright.functions.columns import (
 )
 from barwright.functions.ema import ema_columns
 
-W = series_window("symbol", "ts")
+
+def W():
+    return series_window("symbol", "ts")
+
+
 RN = "_rn"
 
 
@@ -45,7 +49,7 @@ def _need(df: DataFrame, names: list[str], fn: Callable[[DataFrame], DataFrame])
 def with_row_number(df: DataFrame) -> DataFrame:
     if RN in df.columns:
         return df
-    return _add(df, F.row_number().over(W).alias(RN))
+    return _add(df, F.row_number().over(W()).alias(RN))
 
 
 def _from_row(n: int, value):
@@ -53,13 +57,13 @@ def _from_row(n: int, value):
 
 
 def _prev(col: str, k: int = 1):
-    return F.lag(col, k).over(W)
+    return F.lag(col, k).over(W())
 
 
 def add_sma(df: DataFrame, periods=config.SMA_PERIODS) -> DataFrame:
     df = with_row_number(df)
     cols = [
-        _from_row(n, F.avg("close").over(trailing(W, n))).alias(f"SMA{n}")
+        _from_row(n, F.avg("close").over(trailing(W(), n))).alias(f"SMA{n}")
         for n in periods
         if f"SMA{n}" not in df.columns
     ]
@@ -90,7 +94,7 @@ def add_macd(df: DataFrame) -> DataFrame:
 
 def add_bollinger(df: DataFrame) -> DataFrame:
     df = add_sma(df, (20,))
-    sd = _from_row(20, F.stddev_samp("close").over(trailing(W, 20)))
+    sd = _from_row(20, F.stddev_samp("close").over(trailing(W(), 20)))
     df = _add(df, sd.alias("_bb_sd"))
     upper = F.col("SMA20") + 2 * F.col("_bb_sd")
     lower = F.col("SMA20") - 2 * F.col("_bb_sd")
@@ -108,7 +112,7 @@ def add_rsi(df: DataFrame) -> DataFrame:
     df = with_row_number(df)
     delta = F.coalesce(F.col("close") - _prev("close"), F.lit(0.0))
     df = _add(df, delta.alias("_delta"))
-    frame = trailing(W, 14)
+    frame = trailing(W(), 14)
     gain = F.avg(F.greatest(F.col("_delta"), F.lit(0.0))).over(frame)
     loss = F.avg(F.greatest(-F.col("_delta"), F.lit(0.0))).over(frame)
     rsi = _from_row(14, clip(100 - 100 / (1 + gain / (loss + EPS)), 0.0, 100.0))
@@ -119,7 +123,7 @@ def add_rsi(df: DataFrame) -> DataFrame:
 def _add_extremes(df: DataFrame, n: int) -> DataFrame:
     if f"_high{n}" in df.columns:
         return df
-    frame = trailing(W, n)
+    frame = trailing(W(), n)
     return _add(df, F.max("high").over(frame).alias(f"_high{n}"), F.min("low").over(frame).alias(f"_low{n}"))
 
 
@@ -127,7 +131,7 @@ def add_stochastic(df: DataFrame) -> DataFrame:
     df = _add_extremes(with_row_number(df), 14)
     k = 100 * (F.col("close") - F.col("_low14")) / (F.col("_high14") - F.col("_low14") + EPS)
     df = _add(df, _from_row(14, clip(k, 0.0, 100.0)).alias("Stoch_K"))
-    return _add(df, _from_row(16, F.avg("Stoch_K").over(trailing(W, 3))).alias("Stoch_D"))
+    return _add(df, _from_row(16, F.avg("Stoch_K").over(trailing(W(), 3))).alias("Stoch_D"))
 
 
 def add_true_range(df: DataFrame) -> DataFrame:
@@ -140,16 +144,16 @@ def add_true_range(df: DataFrame) -> DataFrame:
 
 def add_atr(df: DataFrame) -> DataFrame:
     df = add_true_range(df)
-    df = _add(df, _from_row(14, F.avg("TR").over(trailing(W, 14))).alias("ATR"))
+    df = _add(df, _from_row(14, F.avg("TR").over(trailing(W(), 14))).alias("ATR"))
     return df.withColumn("ATR_pct", div(F.col("ATR"), F.col("close")))
 
 
 def add_volatility(df: DataFrame) -> DataFrame:
     df = with_row_number(df)
     df = _add(df, (div(F.col("close"), _prev("close")) - 1).alias("_ret1"))
-    vol = _from_row(21, F.stddev_samp("_ret1").over(trailing(W, 20)) * math.sqrt(config.ANNUALIZE_BARS))
+    vol = _from_row(21, F.stddev_samp("_ret1").over(trailing(W(), 20)) * math.sqrt(config.ANNUALIZE_BARS))
     df = _add(df, vol.alias("Volatility"))
-    ratio = _from_row(70, div(F.col("Volatility"), F.avg("Volatility").over(trailing(W, 50))))
+    ratio = _from_row(70, div(F.col("Volatility"), F.avg("Volatility").over(trailing(W(), 50))))
     return _add(df, ratio.alias("Volatility_ratio"))
 
 
@@ -163,14 +167,14 @@ def add_roc_momentum(df: DataFrame) -> DataFrame:
 
 def add_volume_ratio(df: DataFrame) -> DataFrame:
     df = with_row_number(df)
-    df = _add(df, _from_row(20, F.avg("volume").over(trailing(W, 20))).alias("Volume_SMA"))
+    df = _add(df, _from_row(20, F.avg("volume").over(trailing(W(), 20))).alias("Volume_SMA"))
     return df.withColumn("Volume_ratio", F.col("volume") / (F.col("Volume_SMA") + EPS))
 
 
 def add_obv_only(df: DataFrame) -> DataFrame:
     pc = _prev("close")
     step = F.when(pc.isNull() | (F.col("close") > pc), F.col("volume")).otherwise(-F.col("volume"))
-    return _add(df, F.sum(step).over(cumulative(W)).alias("OBV"))
+    return _add(df, F.sum(step).over(cumulative(W())).alias("OBV"))
 
 
 def add_obv(df: DataFrame) -> DataFrame:
@@ -201,7 +205,7 @@ def add_directional(df: DataFrame) -> DataFrame:
     plus_dm = floor_at_zero(F.col("high") - _prev("high"))
     minus_dm = floor_at_zero(_prev("low") - F.col("low"))
     df = _add(df, plus_dm.alias("_plus_dm"), minus_dm.alias("_minus_dm"))
-    frame = trailing(W, 14)
+    frame = trailing(W(), 14)
     tr_sum = F.sum("TR").over(frame)
     return _add(
         df,
@@ -214,13 +218,13 @@ def add_adx(df: DataFrame) -> DataFrame:
     df = _need(df, ["Plus_DI", "Minus_DI"], add_directional)
     p, m = F.col("Plus_DI"), F.col("Minus_DI")
     df = df.withColumn("_dx", 100 * F.abs(p - m) / (p + m + EPS))
-    return _add(df, rolling(F.avg, F.col("_dx"), W, 14).alias("ADX"))
+    return _add(df, rolling(F.avg, F.col("_dx"), W(), 14).alias("ADX"))
 
 
 def add_cci(df: DataFrame) -> DataFrame:
     df = with_row_number(df)
     df = df.withColumn("_tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
-    frame = trailing(W, 20)
+    frame = trailing(W(), 20)
     df = _add(df, F.avg("_tp").over(frame).alias("_tp_mean"), F.collect_list("_tp").over(frame).alias("_tp_win"))
     mad = F.aggregate("_tp_win", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_tp_mean"))) / 20
     cci = clip((F.col("_tp") - F.col("_tp_mean")) / (0.015 * mad + EPS), -300.0, 300.0)

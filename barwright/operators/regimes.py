@@ -21,7 +21,7 @@ def add_trend_regime(df: DataFrame) -> DataFrame:
 def add_volatility_regime(df: DataFrame, window: int = 100) -> DataFrame:
     """Rank of the current volatility among the last ``window`` values, ties averaged."""
     df = ind._need(df, ["Volatility"], ind.add_volatility)
-    frame = trailing(W, window)
+    frame = trailing(W(), window)
     df = df.select(
         "*",
         F.collect_list("Volatility").over(frame).alias("_vol_win"),
@@ -58,7 +58,7 @@ def add_range_position(df: DataFrame) -> DataFrame:
 def add_forward_returns(df: DataFrame, horizons=config.LABEL_HORIZONS) -> DataFrame:
     return df.select(
         "*",
-        *[(div(F.lead("close", h).over(W), F.col("close")) - 1).alias(f"Future_return_{h}") for h in horizons],
+        *[(div(F.lead("close", h).over(W()), F.col("close")) - 1).alias(f"Future_return_{h}") for h in horizons],
     )
 
 
