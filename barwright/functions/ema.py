@@ -11,9 +11,9 @@ affine, so it is evaluated as a blocked prefix scan:
    that ``r^-B`` stays modest, so no precision is lost.
 3. The value carried into block ``b`` is ``E_(b-1) = sum_c L_c R^(b-1-c)`` with
    ``R = r^B`` and ``L_c`` the last ``local`` of block ``c``.  It is folded over
-   the preceding block summaries; summaries older than ``M`` blocks weigh less
-   than ``R^M < 1e-20`` relative and are below double precision, so the frame is
-   bounded and the fold stays linear in the series length.
+   the block-end values of the preceding ``M`` blocks, gathered by a RANGE frame
+   over block numbers; older blocks weigh less than ``R^M < 1e-20`` relative and
+   are below double precision, so the frame is bounded.
 4. ``e = local + r^(j+1) * E_(b-1)``.
 
 Every window is bounded or per block, so work per row is constant whatever the
@@ -85,29 +85,21 @@ def ema_columns(
         locals_.append(local.alias(f"_ema_l{n}"))
     df = df.select("*", *locals_)
 
-    block_end = F.when(present & (F.col("_ema_j") == block - 1), F.col(order))
-    summary = df.groupBy(*keys, "_ema_b").agg(
-        *[F.max_by(f"_ema_l{n}", block_end).alias(f"_ema_L{n}") for n in range(len(specs))]
-    )
-    carries = []
-    for n, (_, span, _) in enumerate(specs):
-        r = 1.0 - 2.0 / (span + 1.0)
-        m = _frame_blocks(r, block)
-        big_r = r**block
-        w_prev = Window.partitionBy(*keys).orderBy("_ema_b").rowsBetween(-m, -1)
-        prev = F.array_sort(F.collect_list(F.struct("_ema_b", f"_ema_L{n}")).over(w_prev))
-        carry = F.aggregate(prev, F.lit(0.0), _fold(f"_ema_L{n}", big_r))
-        carries.append(carry.alias(f"_ema_c{n}"))
-    summary = summary.select(*keys, "_ema_b", *carries)
-
-    out = df.join(summary, on=[*keys, "_ema_b"], how="left")
+    # Carry into block b: fold of the block-end locals of blocks b-m..b-1.  The
+    # RANGE frame over block numbers stays inside the key's partition, so no
+    # join or exchange is needed; all rows of a block share one frame.
+    by_block = Window.partitionBy(*keys).orderBy("_ema_b")
+    block_end = present & (F.col("_ema_j") == block - 1)
     results = []
     for n, (_, span, name) in enumerate(specs):
         r = 1.0 - 2.0 / (span + 1.0)
-        value = F.col(f"_ema_l{n}") + F.pow(F.lit(r), F.col("_ema_j") + 1) * F.coalesce(
-            F.col(f"_ema_c{n}"), F.lit(0.0)
-        )
+        m = _frame_blocks(r, block)
+        ends = F.collect_list(F.when(block_end, F.struct(F.col("_ema_b"), F.col(f"_ema_l{n}").alias("L"))))
+        prev = F.array_sort(ends.over(by_block.rangeBetween(-m, -1)))
+        carry = F.aggregate(prev, F.lit(0.0), _fold("L", r**block))
+        value = F.col(f"_ema_l{n}") + F.pow(F.lit(r), F.col("_ema_j") + 1) * carry
         results.append(F.when(present, value).alias(name))
+    out = df
     drop = {"_ema_i", "_ema_b", "_ema_j"} | {f"_ema_l{n}" for n in range(len(specs))}
     drop |= {f"_ema_c{n}" for n in range(len(specs))}
     keep = [c for c in out.columns if c not in drop]

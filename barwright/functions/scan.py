@@ -47,7 +47,9 @@ def running_scan(
     last_before = dict(last_before or {})
     keys = list(keys)
     chunk = "_scan_chunk"
-    df = df.withColumn(chunk, F.floor(F.col(order) / chunk_size))
+    # One explicit exchange on (key, chunk) feeds both the in-chunk windows and
+    # the chunk aggregate, so Spark computes the input once and reuses it.
+    df = df.withColumn(chunk, F.floor(F.col(order) / chunk_size)).repartition(*keys, chunk)
     part = Window.partitionBy(*keys, chunk).orderBy(order)
     upto = part.rowsBetween(Window.unboundedPreceding, 0)
 

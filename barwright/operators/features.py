@@ -27,9 +27,9 @@ def trailing_bars(candles: DataFrame, n: int = config.TRAILING_BARS) -> DataFram
 def with_features(candles: DataFrame, labels: bool = True) -> DataFrame:
     """All indicator, regime and (optionally) label columns for every candle.
 
-    Plain sliding windows come first, all on the same (symbol, ts) order; the
-    exponential averages, which join per-block carries back, come last so the
-    other windows are not re-shuffled after them.
+    Every layer is a window on the same symbol partitioning, so the candles are
+    shuffled once; the exponential averages (block-ordered windows) come last so
+    the other layers share one (symbol, ts) sort.
     """
     df = ind.with_row_number(candles)
     for step in (

@@ -14,7 +14,7 @@ from barwright.operators import asof, risk
 from barwright.operators import ledger as led
 from barwright.operators import performance as perf
 from barwright.plans.market import candles_of
-from barwright.session import table_path, write_table
+from barwright.session import stored, table_path, write_table
 from barwright.sources import sinks
 from barwright.sources.tables import read_raw
 
@@ -26,9 +26,9 @@ def fills_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger computed in memory from the landed fills and accounts."""
+    """The ledger from the landed fills and accounts, materialized once per job."""
     accounts = read_raw(spark, data_dir, "bot_accounts")
-    return led.build_ledger(fills_of(spark, data_dir), accounts)
+    return stored(led.build_ledger(fills_of(spark, data_dir), accounts))
 
 
 def write_ledger(spark: SparkSession, fill_events: DataFrame, accounts: DataFrame, out: str) -> DataFrame:
@@ -161,7 +161,7 @@ def screen_orders(signals: DataFrame, fill_events: DataFrame, accounts: DataFram
 
     Refused rows stay, with their gate reason; nothing is executed.
     """
-    ledger = led.build_ledger(led.kept_fills(led.classify_fills(fill_events)), accounts)
+    ledger = stored(led.build_ledger(led.kept_fills(led.classify_fills(fill_events)), accounts))
     x = risk.add_order_intents(asof.signal_context(signals, accounts, ledger))
     orders = x.select(
         *CTX_KEYS,

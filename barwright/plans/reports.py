@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from barwright import config
 from barwright.operators import health
 from barwright.operators import performance as perf
-from barwright.session import table_path, write_table
+from barwright.session import stored, table_path, write_table
 from barwright.sources import docs
 from barwright.sources.tables import read_raw
 
 
 def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade log parsed from the landed CSV lines."""
-    return docs.trade_log(docs.classify_log_lines(read_raw(spark, data_dir, "log_lines")))
+    return stored(docs.trade_log(docs.classify_log_lines(read_raw(spark, data_dir, "log_lines"))))
 
 
 def metrics_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def health_verdict(spark, data_dir):
 def write_health(spark: SparkSession, metric_docs: DataFrame, log_lines: DataFrame, out: str) -> DataFrame:
     """Write findings to ``out/health_findings`` and verdicts to ``out/health_verdicts``."""
     metrics = docs.account_metrics(metric_docs)
-    log = docs.trade_log(docs.classify_log_lines(log_lines))
+    log = stored(docs.trade_log(docs.classify_log_lines(log_lines)))
     findings = write_table(health.health_findings(_health_inputs(metrics, log)), f"{out}/health_findings")
     return write_table(health.health_verdict(findings), f"{out}/health_verdicts")
 
@@ -180,7 +180,7 @@ def write_performance_report(spark: SparkSession, metric_docs: DataFrame, log_li
     classified = docs.classify_log_lines(log_lines)
     write_table(docs.quarantined_log_lines(classified), f"{out}/log_quarantine")
     write_table(docs.unreadable_metric_docs(metric_docs), f"{out}/metrics_quarantine")
-    fig = report_figures(docs.account_metrics(metric_docs), docs.trade_log(classified))
+    fig = report_figures(docs.account_metrics(metric_docs), stored(docs.trade_log(classified)))
     return write_table(fig.select(*REPORT_COLUMNS), f"{out}/report")
 
 

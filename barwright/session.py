@@ -62,5 +62,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Materialize an intermediate result in the checkpoint folder and cut its lineage.
+
+    Used where one derived table feeds several branches of a job, so it is
+    computed once and the plan stays small.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def data_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
