@@ -7,6 +7,7 @@ MLlib passes over it start from stored rows instead of the feature plan.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from barwright import config
 from barwright.functions.columns import series_window
 from barwright.operators import ensemble as ens_ops
 from barwright.operators import features as feat
+from barwright.operators import indicators as ind
 from barwright.operators import regimes as reg
 from barwright.operators import training as tr
 from barwright.plans.market import candles_of, feature_rows
-from barwright.session import fresh_path, table_path, work_root, write_table
+from barwright.session import fresh_path, stored, table_path, work_root, write_table
 from barwright.sources.tables import read_raw
 
 HOUR_US = 3_600_000_000
@@ -176,27 +178,44 @@ def score_signals(spark, data_dir):
     candles = candles_of(spark, data_dir)
     cutoffs = weekly_cutoffs(candles)
     cutoff = cutoffs[-2] if len(cutoffs) > 1 else cutoffs[-1]
-    return signals_after(spark, data_dir, candles, cutoff, None)
+    signals = signals_after(spark, data_dir, candles, cutoff, None)
+    return write_table(signals, table_path(spark, "signals"))
 
 
-def signals_after(spark, data_dir, candles, cutoff: datetime, until: datetime | None, settings=tr.SETTINGS) -> DataFrame:
-    matrix = write_table(_features_by_key(spark, data_dir), fresh_path(spark, "matrix"))
+def model_path(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/models/{tag}/{tr.stamp(cutoff.isoformat(sep=' '))}"
+
+
+def model_at(spark: SparkSession, data_dir: str, candles: DataFrame, cutoff: datetime, settings=tr.SETTINGS) -> str:
+    """The ensemble trained on the cutoff's training rows; a model already saved for it is reused."""
+    path = model_path(spark, data_dir, cutoff)
+    if tr.exists(spark, path):
+        return path
+    matrix = stored(_features_by_key(spark, data_dir))
     window = retrain_rows(candles, [cutoff]).select("symbol", "ts")
     rows = require_rows(matrix.join(window, ["symbol", "ts"]))
-    path = train_and_save(spark, rows, cutoff.isoformat(sep=" "), settings)
-    later = matrix.where(F.col("ts") >= F.lit(cutoff))
+    _, ens = fit(spark, rows, settings)
+    tr.save(spark, ens, path)
+    return path
+
+
+def signals_after(spark, data_dir, candles, cutoff: datetime, until: datetime | None, settings=tr.SETTINGS) -> DataFrame:
+    path = model_at(spark, data_dir, candles, cutoff, settings)
+    later = _features_by_key(spark, data_dir).where(F.col("ts") >= F.lit(cutoff))
     if until is not None:
         later = later.where(F.col("ts") < F.lit(until))
-    return scored_signals(spark, path, later, candles)
+    context = ind.add_volatility(candles).select("symbol", "ts", F.col("close").alias("price"), "Volatility_ratio")
+    return scored_signals(spark, path, later, context)
 
 
-def scored_signals(spark: SparkSession, model_path: str, rows: DataFrame, candles: DataFrame) -> DataFrame:
-    """Signals for scored rows: price = close, decision, confidence and volatility ratio."""
-    voted = score(spark, model_path, rows)
-    from barwright.operators import indicators as ind
+def scored_signals(spark: SparkSession, path: str, rows: DataFrame, context: DataFrame) -> DataFrame:
+    """Signals for feature rows: price = close, decision, confidence and volatility ratio.
 
-    ctx = ind.add_volatility(candles).select("symbol", "ts", F.col("close").alias("price"), "Volatility_ratio")
-    out = voted.join(ctx, ["symbol", "ts"], "left")
+    ``context`` gives ``price`` and ``Volatility_ratio`` per (symbol, ts).
+    """
+    voted = score(spark, path, rows.select("symbol", "ts", "features"))
+    out = voted.join(context, ["symbol", "ts"], "left")
     return out.select(
         "symbol", "ts", "price",
         F.col("pred_signal").alias("signal"),
@@ -206,10 +225,6 @@ def scored_signals(spark: SparkSession, model_path: str, rows: DataFrame, candle
     )
 
 
-def write_signals(signals: DataFrame, out: str) -> DataFrame:
-    return write_table(signals, out)
-
-
 def walk_forward_signals(spark, data_dir):
     """Retrain at each weekly cutoff on its training rows and score the following week."""
     candles = candles_of(spark, data_dir)

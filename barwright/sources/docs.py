@@ -21,9 +21,19 @@ def latest_doc(docs: DataFrame, time_col: str, text_col: str, key: str = "accoun
     return docs.groupBy(key).agg(F.max_by(order, order).alias("_d")).select(key, f"_d.{time_col}", f"_d.{text_col}")
 
 
+# Bare non-finite number tokens (outside strings), which the saved files may hold.
+_NON_FINITE = r'(?<![\w"])(-?Infinity|NaN)(?![\w"])'
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object.
+
+    Bare ``NaN`` and ``Infinity`` numbers are accepted, as the files' writer
+    emits them; a document cut short, empty, ``null`` or not an object is not.
+    """
+    t = F.trim(text)
+    numeric = F.regexp_replace(t, _NON_FINITE, "0")
+    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(numeric).isNotNull(), F.lit(False))
 
 
 # -- trade log ------------------------------------------------------------------
