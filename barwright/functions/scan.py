@@ -32,10 +32,12 @@ def running_scan(
     previous: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     chunk_size: int = CHUNK,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add running sums, running maxima and previous-row values per key.
 
-    ``order`` must be a numeric column, unique within a key.  ``sums`` and
+    ``order`` must be a numeric column, unique within a key together with the
+    ``tiebreak`` columns.  ``sums`` and
     ``maxes`` map output names to expressions accumulated over rows up to and
     including the current one; ``previous`` maps output names to expressions
     evaluated on the key's previous row (NULL on its first row);
@@ -50,7 +52,8 @@ def running_scan(
     # One explicit exchange on (key, chunk) feeds both the in-chunk windows and
     # the chunk aggregate, so Spark computes the input once and reuses it.
     df = df.withColumn(chunk, F.floor(F.col(order) / chunk_size)).repartition(*keys, chunk)
-    part = Window.partitionBy(*keys, chunk).orderBy(order)
+    part = Window.partitionBy(*keys, chunk).orderBy(order, *tiebreak)
+    rank = F.struct(F.col(order), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(order)
     upto = part.rowsBetween(Window.unboundedPreceding, 0)
 
     inner = [F.sum(e).over(upto).alias(f"_in_{n}") for n, e in sums.items()]
@@ -64,8 +67,8 @@ def running_scan(
 
     aggs = [F.sum(e).alias(f"_ck_{n}") for n, e in sums.items()]
     aggs += [F.max(e).alias(f"_ck_{n}") for n, e in maxes.items()]
-    aggs += [F.max_by(e, F.col(order)).alias(f"_ck_{n}") for n, e in previous.items()]
-    aggs += [F.max_by(e, F.when(e.isNotNull(), F.col(order))).alias(f"_ck_{n}") for n, e in last_before.items()]
+    aggs += [F.max_by(e, rank).alias(f"_ck_{n}") for n, e in previous.items()]
+    aggs += [F.max_by(e, F.when(e.isNotNull(), rank)).alias(f"_ck_{n}") for n, e in last_before.items()]
     chunks = df.groupBy(*keys, chunk).agg(*aggs)
     by_chunk = Window.partitionBy(*keys).orderBy(chunk)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)

@@ -378,6 +378,286 @@ SELECT run_id, symbol, ts,
 FROM m WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL
 """
 
+
+def _also(ctes: str) -> str:
+    """Continue a WITH list with the CTEs of another block."""
+    return ", " + ctes.strip()[len("WITH "):]
+
+
+_AS_OF = "TIMESTAMPTZ '2024-05-01 00:00:00+00'"
+
+_VALUATION = _CANDLES + _also(_LEDGER) + f"""
+, last AS (
+  SELECT account, arg_max(base_qty, seq) AS base_qty, arg_max(cash, seq) AS cash,
+         arg_max(total_trades, seq) AS total_trades, arg_max(winning_trades, seq) AS winning_trades,
+         arg_max(losing_trades, seq) AS losing_trades, arg_max(pnl, seq) AS pnl,
+         arg_max(winning_trades / total_trades, seq) AS win_rate,
+         arg_max(coalesce(mean_win, 0.05), seq) AS avg_win, arg_max(coalesce(abs(mean_loss), 0.03), seq) AS avg_loss
+  FROM l WHERE ts <= {_AS_OF} GROUP BY account)
+, closes AS (SELECT symbol, arg_max(close, ts) AS close FROM c WHERE ts + INTERVAL 1 HOUR <= {_AS_OF} GROUP BY symbol)
+, mtm AS (
+  SELECT a.account, coalesce(last.base_qty, a.opening_base_qty) AS base_qty, coalesce(last.cash, a.opening_cash) AS cash,
+         closes.close, a.opening_cash
+  FROM bot_accounts a LEFT JOIN last USING (account) LEFT JOIN closes ON closes.symbol = a.symbol)
+, valued AS (
+  SELECT *, CASE WHEN base_qty = 0 THEN cash ELSE cash + base_qty * close END AS capital FROM mtm)
+"""
+
+MARK_TO_MARKET_SQL = _VALUATION + """
+SELECT account, base_qty, cash, close, capital, (capital / nullif(opening_cash, 0) - 1) * 100 AS roi FROM valued
+"""
+
+METRICS_SNAPSHOT_SQL = _VALUATION + """
+SELECT v.account, coalesce(l.total_trades, 0) AS total_trades, coalesce(l.winning_trades, 0) AS winning_trades,
+       coalesce(l.losing_trades, 0) AS losing_trades, coalesce(l.win_rate, 0.5) AS win_rate,
+       coalesce(l.pnl, 0.0) AS total_pnl, v.capital AS current_capital,
+       (v.capital / nullif(v.opening_cash, 0) - 1) * 100 AS roi,
+       coalesce(l.avg_win, 0.05) * 100 AS avg_win, coalesce(l.avg_loss, 0.03) * 100 AS avg_loss
+FROM valued v LEFT JOIN last l USING (account)
+"""
+
+_CONTEXT = _LEDGER + """
+, sig AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, symbol, ts ORDER BY scored_at DESC) AS rk FROM signal_feed)
+  WHERE rk = 1)
+, pairs AS (
+  SELECT s.run_id, s.symbol, s.ts, s.signal, s.decision, s.confidence, s.price, s.volatility_ratio,
+         s.ts + INTERVAL 1 HOUR AS d, a.account, a.opening_cash, a.opening_base_qty
+  FROM sig s JOIN bot_accounts a ON a.symbol = s.symbol AND a.opened_at <= s.ts + INTERVAL 1 HOUR)
+, lr AS (
+  SELECT account, ts AS l_ts, seq AS l_seq, base_qty AS l_base, cash AS l_cash, entry_after, total_trades AS l_trades,
+         winning_trades / total_trades AS l_win_rate, coalesce(mean_win, 0.05) AS l_avg_win,
+         coalesce(abs(mean_loss), 0.03) AS l_avg_loss, daily_trades AS l_daily
+  FROM l)
+, lt AS (
+  SELECT * FROM lr QUALIFY row_number() OVER (PARTITION BY account, l_ts ORDER BY l_seq DESC) = 1)
+, x AS (
+  SELECT p.*, lt.* EXCLUDE (account) FROM pairs p ASOF LEFT JOIN lt ON p.account = lt.account AND p.d > lt.l_ts)
+, ctx AS (
+  SELECT run_id, symbol, ts, account, signal, decision, confidence, price, volatility_ratio, opening_cash,
+         coalesce(l_base, opening_base_qty) AS base_qty, coalesce(l_cash, opening_cash) AS cash,
+         coalesce(l_cash, opening_cash) + coalesce(l_base, opening_base_qty) * price AS capital,
+         entry_after AS entry_price, coalesce(l_trades, 0) AS total_trades,
+         CASE WHEN l_ts IS NULL THEN 0.5 ELSE l_win_rate END AS win_rate,
+         CASE WHEN l_ts IS NULL THEN 0.05 ELSE l_avg_win END AS avg_win,
+         CASE WHEN l_ts IS NULL THEN 0.03 ELSE l_avg_loss END AS avg_loss,
+         CASE WHEN l_ts IS NOT NULL AND CAST(l_ts AT TIME ZONE 'UTC' AS DATE) = CAST(d AT TIME ZONE 'UTC' AS DATE)
+              THEN l_daily ELSE 0 END AS daily_trades
+  FROM x)
+, gate AS (
+  SELECT *, CASE WHEN opening_cash - capital > 1500 THEN 'daily_loss'
+                 WHEN (opening_cash - capital) / nullif(opening_cash, 0) * 100 > 3000 THEN 'total_loss'
+                 WHEN capital < 2000 THEN 'min_capital'
+                 WHEN daily_trades >= 20 THEN 'trade_limit' ELSE 'ok' END AS reason,
+         CASE WHEN volatility_ratio < 0.5 THEN 0.5 WHEN volatility_ratio > 2 THEN 2.0 ELSE volatility_ratio END AS mult,
+         (price - entry_price) / nullif(entry_price, 0) * 100 AS change
+  FROM ctx)
+, exits AS (
+  SELECT *, coalesce(entry_price > 0 AND mult IS NOT NULL AND change <= -500 * mult, false) AS stop_loss,
+            coalesce(entry_price > 0 AND mult IS NOT NULL AND change >= 1000 * mult, false) AS take_profit
+  FROM gate)
+, ov AS (
+  SELECT *, CASE WHEN entry_price IS NOT NULL AND entry_price <> 0 AND base_qty > 0 AND stop_loss THEN 'stop_loss'
+                 WHEN entry_price IS NOT NULL AND entry_price <> 0 AND base_qty > 0 AND take_profit THEN 'take_profit'
+            END AS exit_reason
+  FROM exits)
+, ov2 AS (
+  SELECT *, CASE WHEN exit_reason IS NOT NULL THEN 'sell' ELSE decision END AS decision2,
+            CASE WHEN exit_reason IS NOT NULL THEN 1.0 ELSE confidence END AS confidence2
+  FROM ov)
+, sized AS (
+  SELECT *,
+    NOT coalesce(confidence2 < 0.2, true)
+      OR (decision2 = 'sell' AND entry_price IS NOT NULL AND entry_price <> 0) AS kept,
+    CASE WHEN confidence2 IS NULL THEN NULL
+         WHEN win_rate <= 0 OR win_rate >= 1 OR avg_loss <= 0 THEN 0.1
+         ELSE least(greatest(0.25 * ((win_rate * confidence2) * (avg_win / avg_loss) - (1 - win_rate * confidence2))
+                             / (avg_win / avg_loss), 0.05), 0.25) END AS kelly2
+  FROM ov2)
+, orders AS (
+  SELECT *, cash * least(kelly2, 0.95) AS buy_notional,
+    CASE WHEN reason <> 'ok' THEN 'HOLD' WHEN NOT kept THEN 'HOLD'
+         WHEN decision2 = 'buy' AND cash > 10 AND cash * least(kelly2, 0.95) >= 10 THEN 'BUY'
+         WHEN decision2 = 'sell' AND base_qty > 0 THEN 'SELL' ELSE 'HOLD' END AS action,
+    CASE WHEN reason <> 'ok' THEN reason WHEN NOT kept THEN 'low_confidence'
+         WHEN decision2 = 'buy' AND cash <= 10 THEN 'no_cash'
+         WHEN decision2 = 'buy' AND cash * least(kelly2, 0.95) < 10 THEN 'below_min_order'
+         WHEN decision2 = 'buy' THEN 'signal'
+         WHEN decision2 = 'sell' AND base_qty > 0 THEN coalesce(exit_reason, 'signal')
+         WHEN decision2 = 'sell' THEN 'no_position' ELSE 'hold' END AS order_reason
+  FROM sized)
+"""
+
+SIGNAL_CONTEXT_SQL = _CONTEXT + """
+SELECT run_id, symbol, ts, account, signal, decision, confidence, price, volatility_ratio, base_qty, cash, capital,
+       entry_price, total_trades, win_rate, avg_win, avg_loss, daily_trades FROM ctx
+"""
+RISK_GATE_SQL = _CONTEXT + "SELECT run_id, symbol, ts, account, reason = 'ok' AS can_trade, reason FROM gate"
+VOLATILITY_MULTIPLIER_SQL = _CONTEXT + "SELECT run_id, symbol, ts, account, mult FROM gate"
+EXIT_CHECKS_SQL = _CONTEXT + "SELECT run_id, symbol, ts, account, stop_loss, take_profit FROM exits"
+EXIT_OVERRIDE_SQL = _CONTEXT + """
+SELECT run_id, symbol, ts, account, decision2 AS decision, confidence2 AS confidence, exit_reason FROM ov2
+"""
+CONFIDENCE_FILTER_SQL = _CONTEXT + """
+SELECT run_id, symbol, ts, account, decision2 AS decision, confidence2 AS confidence FROM sized WHERE kept
+"""
+KELLY_FRACTION_SQL = _CONTEXT + """
+SELECT run_id, symbol, ts, account,
+  CASE WHEN confidence IS NULL THEN NULL WHEN win_rate <= 0 OR win_rate >= 1 OR avg_loss <= 0 THEN 0.1
+       ELSE least(greatest(0.25 * ((win_rate * confidence) * (avg_win / avg_loss) - (1 - win_rate * confidence))
+                           / (avg_win / avg_loss), 0.05), 0.25) END AS fraction
+FROM ctx
+"""
+CONFIDENCE_FRACTION_SQL = _CONTEXT + "SELECT run_id, symbol, ts, account, 0.45 * confidence AS fraction FROM ctx"
+ORDER_INTENTS_SQL = _CONTEXT + """
+SELECT run_id, symbol, ts, account, action,
+       CASE WHEN action = 'BUY' THEN buy_notional WHEN action = 'SELL' THEN base_qty * price ELSE 0.0 END AS notional,
+       CASE WHEN action = 'BUY' THEN buy_notional / price WHEN action = 'SELL' THEN base_qty ELSE 0.0 END AS qty,
+       order_reason AS reason
+FROM orders
+"""
+
+RECENT_PERFORMANCE_SQL = _TRADE_LOG + """
+, h AS (SELECT * FROM log, (VALUES (1), (7), (30)) v(days)
+        WHERE ts >= TIMESTAMP '2024-05-01 00:00:00' - to_days(days))
+, agg AS (
+  SELECT account, days, count(*) AS n, arg_min(capital, seq) AS first_cap, arg_max(capital, seq) AS last_cap,
+         count(CASE WHEN action IN ('BUY', 'SELL') THEN 1 END) AS trades,
+         count(CASE WHEN pnl > 0 THEN 1 END) AS wins, count(CASE WHEN pnl < 0 THEN 1 END) AS losses
+  FROM h GROUP BY account, days)
+SELECT account, CAST(days AS INTEGER) AS days, trades, (last_cap - first_cap) / nullif(first_cap, 0) * 100 AS roi,
+       wins, losses, CASE WHEN wins + losses = 0 THEN 0.0 ELSE wins / (wins + losses) * 100 END AS win_rate
+FROM agg
+WHERE n >= 2 AND account IN (SELECT account FROM log GROUP BY account HAVING count(*) >= 2)
+"""
+
+_MEMBER_ARRAYS = """
+WITH s AS (SELECT DISTINCT * FROM member_scores),
+m AS (
+  SELECT run_id, symbol, ts,
+         max(CASE WHEN member = 'boost_colsample' THEN pred END) AS a,
+         max(CASE WHEN member = 'forest' THEN pred END) AS b,
+         max(CASE WHEN member = 'boost' THEN pred END) AS c,
+         any_value(CASE WHEN member = 'boost_colsample' THEN probs END) AS pa,
+         any_value(CASE WHEN member = 'forest' THEN probs END) AS pb,
+         any_value(CASE WHEN member = 'boost' THEN probs END) AS pc,
+         any_value(CASE WHEN member = 'boost_colsample' THEN classes END) AS ka,
+         any_value(CASE WHEN member = 'forest' THEN classes END) AS kb,
+         any_value(CASE WHEN member = 'boost' THEN classes END) AS kc,
+         any_value(classes) AS classes
+  FROM s GROUP BY run_id, symbol, ts
+), mp AS (
+  SELECT run_id, symbol, ts, list_transform(range(1, len(pa) + 1), lambda i: (pa[i] + pb[i] + pc[i]) / 3) AS mean_probs
+  FROM m
+  WHERE pa IS NOT NULL AND pb IS NOT NULL AND pc IS NOT NULL
+    AND len(pa) = len(ka) AND len(pb) = len(kb) AND len(pc) = len(kc) AND len(pa) = len(pb) AND len(pb) = len(pc)
+), mv AS (
+  SELECT run_id, symbol, ts, classes,
+         CAST(CASE WHEN a = b THEN a WHEN a = c THEN a WHEN b = c THEN b ELSE least(a, b, c) END AS INTEGER) AS vote
+  FROM m WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL
+), sd AS (
+  SELECT mv.run_id, mv.symbol, mv.ts, vote,
+         CAST(coalesce(classes[vote + 1], 0) AS INTEGER) AS signal, mean_probs[vote + 1] AS confidence
+  FROM mv JOIN mp USING (run_id, symbol, ts)
+)
+"""
+
+MEAN_PROBABILITY_SQL = _MEMBER_ARRAYS + "SELECT run_id, symbol, ts, mean_probs FROM mp"
+SIGNAL_DECISION_SQL = _MEMBER_ARRAYS + """
+SELECT run_id, symbol, ts, vote, signal,
+       CASE signal WHEN -1 THEN 'sell' WHEN 0 THEN 'hold' WHEN 1 THEN 'buy' END AS decision, confidence FROM sd
+"""
+ENSEMBLE_ACCURACY_SQL = TRADE_LABELS_SQL.replace(
+    "SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+    ", labels AS (SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+).rstrip() + ")" + _also(_MEMBER_ARRAYS) + """
+SELECT run_id, count(*) AS n, count(CASE WHEN sd.signal = labels.signal THEN 1 END) AS hits,
+       count(CASE WHEN sd.signal = labels.signal THEN 1 END) / count(*) AS accuracy
+FROM sd JOIN labels USING (symbol, ts) GROUP BY run_id
+"""
+
+_EMA_SPANS = (10, 20, 50, 100, 200)
+
+
+def _ema_expr(col: str, span: int, frame: str) -> str:
+    a = 2.0 / (span + 1.0)
+    return f"list_reduce(list({col}) {frame}, lambda e, x: (1 - {a!r}) * e + {a!r} * x)"
+
+
+_CUM = "OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING)"
+
+EMA_SQL = _CANDLES + "SELECT symbol, ts, " + ", ".join(
+    f"CASE WHEN rn >= {n} THEN {_ema_expr('close', n, _CUM)} END AS EMA{n}" for n in _EMA_SPANS
+) + " FROM c"
+
+OBV_SQL = _CANDLES + f"""
+, o AS (SELECT *, sum(CASE WHEN pc IS NULL OR close > pc THEN volume ELSE -volume END) {_CUM} AS OBV FROM c)
+SELECT symbol, ts, OBV, {_ema_expr('OBV', 20, _CUM)} AS OBV_EMA FROM o
+"""
+
+MACD_SQL = _CANDLES + f"""
+, e AS (SELECT *, CASE WHEN rn >= 50 THEN {_ema_expr('close', 10, _CUM)} - {_ema_expr('close', 50, _CUM)} END AS MACD FROM c)
+, s AS (SELECT symbol, ts, MACD,
+          CASE WHEN MACD IS NOT NULL THEN list_reduce(list_filter(list(MACD) {_CUM}, lambda v: v IS NOT NULL),
+               lambda e, x: 0.8 * e + 0.2 * x) END AS MACD_signal FROM e)
+SELECT symbol, ts, MACD, MACD_signal, MACD - MACD_signal AS MACD_hist FROM s
+"""
+
+CCI_SQL = _CANDLES + f"""
+, t AS (SELECT *, (high + low + close) / 3 AS tp FROM c)
+, m AS (SELECT *, avg(tp) {_w(20)} AS m, list(tp) {_w(20)} AS win FROM t)
+, k AS (SELECT symbol, ts, rn, tp, m, list_sum(list_transform(win, lambda v: abs(v - m))) / 20 AS mad FROM m)
+SELECT symbol, ts, CASE WHEN rn >= 20 THEN
+  least(greatest((tp - m) / (0.015 * mad + 1e-10), -300), 300) END AS CCI FROM k
+"""
+
+VOLATILITY_REGIME_SQL = VOLATILITY_SQL.replace(
+    "SELECT symbol, ts, Volatility,\n       CASE WHEN rn >= 70",
+    ", vr AS (SELECT symbol, ts, Volatility,\n       CASE WHEN rn >= 70",
+).rstrip() + f"""
+, vr2 AS (SELECT symbol, ts, Volatility, list(Volatility) {_w(100)} AS win, count(Volatility) {_w(100)} AS n FROM v)
+, p AS (SELECT symbol, ts, CASE WHEN n = 100 THEN
+          (len(list_filter(win, lambda x: x < Volatility)) + (len(list_filter(win, lambda x: x = Volatility)) + 1) / 2.0) / 100
+        END AS vol_percentile FROM vr2)
+SELECT symbol, ts, vol_percentile, CAST(coalesce(vol_percentile > 0.75, false) AS INTEGER) AS High_volatility,
+       CAST(coalesce(vol_percentile < 0.25, false) AS INTEGER) AS Low_volatility FROM p
+"""
+VOLATILITY_REGIME_SQL = VOLATILITY_REGIME_SQL.replace("FROM v\n, vr2", "FROM v)\n, vr2", 1)
+
+TREND_REGIME_SQL = ADX_SQL.replace(
+    "SELECT symbol, ts, CASE WHEN count(dx)", ", ad AS (SELECT symbol, ts, CASE WHEN count(dx)"
+).rstrip() + """)
+SELECT symbol, ts, CAST(coalesce(ADX > 25, false) AS INTEGER) AS Trending, CAST(coalesce(ADX > 40, false) AS INTEGER) AS Strong_trend
+FROM ad
+"""
+
+MARKET_DIRECTION_SQL = _CANDLES + f"""
+, s AS (SELECT symbol, ts, close, CASE WHEN rn >= 50 THEN avg(close) {_w(50)} END AS s50,
+               CASE WHEN rn >= 200 THEN avg(close) {_w(200)} END AS s200 FROM c)
+SELECT symbol, ts, CAST(coalesce(close > s50 AND s50 > s200, false) AS INTEGER) AS Bull_market,
+       CAST(coalesce(close < s50 AND s50 < s200, false) AS INTEGER) AS Bear_market FROM s
+"""
+
+MA_CROSS_SQL = _CANDLES + f"""
+, s AS (SELECT symbol, ts, CASE WHEN rn >= 20 THEN avg(close) {_w(20)} END AS s20,
+               CASE WHEN rn >= 50 THEN avg(close) {_w(50)} END AS s50,
+               CASE WHEN rn >= 10 THEN {_ema_expr('close', 10, _CUM)} END AS e10,
+               CASE WHEN rn >= 50 THEN {_ema_expr('close', 50, _CUM)} END AS e50 FROM c)
+SELECT symbol, ts,
+  CAST(coalesce(s20 > s50, false) AS INTEGER) - CAST(coalesce(s20 < s50, false) AS INTEGER) AS SMA_cross_20_50,
+  CAST(coalesce(e10 > e50, false) AS INTEGER) - CAST(coalesce(e10 < e50, false) AS INTEGER) AS EMA_cross_10_50
+FROM s
+"""
+
+DROP_INCOMPLETE_SQL = TRADE_LABELS_SQL.replace(
+    "SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+    ", labels AS (SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+).rstrip() + """)
+SELECT l.symbol, l.ts, c.close, l.signal FROM labels l JOIN c USING (symbol, ts)
+WHERE c.close IS NOT NULL AND l.signal IS NOT NULL
+"""
+
 ORACLE_SQL = {
     "candle_ingest": CANDLE_VERSIONS_SQL,
     "sma": MOVING_AVERAGES_SQL,
@@ -417,4 +697,28 @@ ORACLE_SQL = {
     "hourly_stats": HOURLY_STATS_SQL,
     "recent_trades": RECENT_TRADES_SQL,
     "majority_vote": MAJORITY_VOTE_SQL,
+    "mark_to_market": MARK_TO_MARKET_SQL,
+    "metrics_snapshot": METRICS_SNAPSHOT_SQL,
+    "signal_context": SIGNAL_CONTEXT_SQL,
+    "risk_gate": RISK_GATE_SQL,
+    "volatility_multiplier": VOLATILITY_MULTIPLIER_SQL,
+    "exit_checks": EXIT_CHECKS_SQL,
+    "exit_override": EXIT_OVERRIDE_SQL,
+    "confidence_filter": CONFIDENCE_FILTER_SQL,
+    "kelly_fraction": KELLY_FRACTION_SQL,
+    "confidence_fraction": CONFIDENCE_FRACTION_SQL,
+    "order_intents": ORDER_INTENTS_SQL,
+    "recent_performance": RECENT_PERFORMANCE_SQL,
+    "mean_probability": MEAN_PROBABILITY_SQL,
+    "signal_decision": SIGNAL_DECISION_SQL,
+    "ensemble_accuracy": ENSEMBLE_ACCURACY_SQL,
+    "ema": EMA_SQL,
+    "obv": OBV_SQL,
+    "macd": MACD_SQL,
+    "cci": CCI_SQL,
+    "volatility_regime": VOLATILITY_REGIME_SQL,
+    "trend_regime": TREND_REGIME_SQL,
+    "market_direction": MARKET_DIRECTION_SQL,
+    "ma_cross": MA_CROSS_SQL,
+    "drop_incomplete": DROP_INCOMPLETE_SQL,
 }

@@ -17,12 +17,21 @@ KEYS = {
     "sharpe_ratio": ["account"], "max_drawdown": ["account"], "streaks": ["account"],
     "best_worst_trade": ["account"], "hourly_stats": ["account", "hour"], "recent_trades": ["account", "seq"],
     "majority_vote": ["run_id", "symbol", "ts"], "trade_log_ingest": ["account", "seq"],
+    "recent_performance": ["account", "days"],
 }
 MODULES = (market, accounts, reports, models)
 # Means rounded to cents may differ by one cent on an exact decimal tie.
 TOLERANCE = {"hourly_stats": 0.0100001}
 
 
+def _keys(cols):
+    for cand in (["run_id", "symbol", "ts", "account"], ["run_id", "symbol", "ts"], ["account", "seq"],
+                 ["account", "days"], ["symbol", "ts"], ["run_id"], ["account"]):
+        if all(c in cols for c in cand):
+            return cand
+    raise KeyError(cols)
+
+
 def _query(name):
     for m in MODULES:
         if hasattr(m, name):
@@ -45,5 +54,5 @@ def test_matches_reference_sql(spark, tables, name):
     d, con = tables
     expected = con.execute(oracles.ORACLE_SQL[name]).df()
     actual = _query(name)(spark, d).toPandas()
-    keys = KEYS.get(name, ["account", "seq"] if "account" in actual.columns else ["symbol", "ts"])
+    keys = KEYS.get(name) or _keys(actual.columns)
     assert_same_rows(actual, expected, keys, TOLERANCE.get(name, 1e-6))
