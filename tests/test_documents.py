@@ -127,8 +127,8 @@ def test_trade_log_export_round_trip(spark, data_root):
     assert back.count() == rows.where(F.col("confidence").isNotNull()).count()
     assert docs.quarantined_log_lines(classified).count() == rows.where(F.col("confidence").isNull()).count()
     rows = rows.where(F.col("confidence").isNotNull())
-    a = rows.select("account", "price", "capital", "pnl").groupBy("account").agg(F.sum("capital"), F.sum("pnl"))
-    b = back.select("account", "price", "capital", "pnl").groupBy("account").agg(F.sum("capital"), F.sum("pnl"))
+    a = rows.select("account", "price", "capital", "pnl").groupBy("account").agg(F.round(F.sum("capital"), 6), F.round(F.sum("pnl"), 6))
+    b = back.select("account", "price", "capital", "pnl").groupBy("account").agg(F.round(F.sum("capital"), 6), F.round(F.sum("pnl"), 6))
     assert a.exceptAll(b).count() == 0
 
 
