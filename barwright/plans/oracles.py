@@ -658,6 +658,183 @@ SELECT l.symbol, l.ts, c.close, l.signal FROM labels l JOIN c USING (symbol, ts)
 WHERE c.close IS NOT NULL AND l.signal IS NOT NULL
 """
 
+
+LEDGER_SQL = _LEDGER + """
+SELECT account, seq, ts, action, price, qty, confidence, base_qty, cash, cash + base_qty * price AS capital,
+       entry_before, entry_after, trade_pnl, trade_return, pnl, total_trades, winning_trades, losing_trades,
+       winning_trades / total_trades AS win_rate, coalesce(mean_win, 0.05) AS avg_win,
+       coalesce(abs(mean_loss), 0.03) AS avg_loss, daily_trades, opening_cash AS daily_start_capital
+FROM l
+"""
+
+TRADE_LOG_EXPORT_SQL = _LEDGER + """
+SELECT account, seq, ts, action, round(price, 2) AS price, round(confidence, 3) AS confidence,
+       round(base_qty, 8) AS base_qty, round(cash, 2) AS cash, round(cash + base_qty * price, 2) AS capital,
+       round(pnl, 2) AS pnl
+FROM l
+"""
+
+_METRICS = """
+WITH latest AS (
+  SELECT account, max(written_at) AS written_at, arg_max(doc, (written_at, doc)) AS doc FROM metric_docs GROUP BY account
+), metrics AS (
+  SELECT account, written_at,
+         TRY_CAST(replace(doc ->> '$.timestamp', ' ', 'T') AS TIMESTAMP) AS "timestamp",
+         TRY_CAST(doc ->> '$.total_trades' AS DOUBLE)::BIGINT AS total_trades,
+         TRY_CAST(doc ->> '$.winning_trades' AS DOUBLE)::BIGINT AS winning_trades,
+         TRY_CAST(doc ->> '$.losing_trades' AS DOUBLE)::BIGINT AS losing_trades,
+         TRY_CAST(doc ->> '$.win_rate' AS DOUBLE) AS win_rate, TRY_CAST(doc ->> '$.total_pnl' AS DOUBLE) AS total_pnl,
+         TRY_CAST(doc ->> '$.current_capital' AS DOUBLE) AS current_capital, TRY_CAST(doc ->> '$.roi' AS DOUBLE) AS roi,
+         TRY_CAST(doc ->> '$.avg_win' AS DOUBLE) AS avg_win, TRY_CAST(doc ->> '$.avg_loss' AS DOUBLE) AS avg_loss
+  FROM latest WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+), expect AS (
+  SELECT account,
+         CASE WHEN coalesce(avg_loss, 0) = 0 THEN NULL ELSE abs(coalesce(avg_win, 0) / coalesce(avg_loss, 0)) END
+           AS win_loss_ratio,
+         win_rate * coalesce(avg_win, 0) + (1 - win_rate) * coalesce(avg_loss, 0) AS expectancy
+  FROM metrics
+)
+"""
+
+METRICS_INGEST_SQL = _METRICS + "SELECT * FROM metrics"
+EXPECTANCY_SQL = _METRICS + "SELECT * FROM expect"
+
+_REPORT = _METRICS + _also(_TRADE_LOG) + """
+, ret AS (SELECT account, capital / nullif(lag(capital) OVER (PARTITION BY account ORDER BY seq), 0) - 1 AS r FROM log)
+, sh AS (SELECT account, count(r) AS n, avg(r) AS m, stddev_samp(r) AS sd FROM ret GROUP BY account)
+, sharpe AS (SELECT account, CASE WHEN n = 0 THEN 0.0 WHEN n = 1 THEN NULL WHEN sd = 0 THEN 0.0
+                                  ELSE m / sd * sqrt(250) END AS sharpe FROM sh)
+, pk AS (SELECT account, capital, max(capital) OVER (PARTITION BY account ORDER BY seq ROWS UNBOUNDED PRECEDING) AS peak
+         FROM log)
+, dd AS (SELECT account, CASE WHEN count(*) < 2 THEN 0.0 ELSE min((capital - peak) / nullif(peak, 0) * 100) END
+           AS max_drawdown FROM pk GROUP BY account)
+, wk AS (
+  SELECT account, count(*) AS n, arg_min(capital, seq) AS f, arg_max(capital, seq) AS l,
+         count(CASE WHEN action IN ('BUY', 'SELL') THEN 1 END) AS trades,
+         count(CASE WHEN pnl > 0 THEN 1 END) AS wins, count(CASE WHEN pnl < 0 THEN 1 END) AS losses
+  FROM log WHERE ts >= TIMESTAMP '2024-04-24 00:00:00' GROUP BY account)
+, recent AS (
+  SELECT account, trades AS recent_trades, (l - f) / nullif(f, 0) * 100 AS recent_roi,
+         CASE WHEN wins + losses = 0 THEN 0.0 ELSE wins / (wins + losses) * 100 END AS recent_win_rate
+  FROM wk WHERE n >= 2 AND account IN (SELECT account FROM log GROUP BY account HAVING count(*) >= 2))
+, w AS (SELECT account, seq, pnl > 0 AS win FROM log)
+, pw AS (SELECT *, lag(win) OVER (PARTITION BY account ORDER BY seq) AS prev_win FROM w)
+, g AS (SELECT *, sum(CASE WHEN prev_win IS DISTINCT FROM win THEN 1 ELSE 0 END)
+          OVER (PARTITION BY account ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run FROM pw)
+, runs AS (SELECT account, run, win, count(*) AS len FROM g GROUP BY ALL)
+, streak AS (
+  SELECT account, CAST(coalesce(max(CASE WHEN win THEN len END), 0) AS INTEGER) AS longest_win,
+         CAST(coalesce(max(CASE WHEN NOT win THEN len END), 0) AS INTEGER) AS longest_loss
+  FROM runs WHERE account IN (SELECT account FROM log GROUP BY account HAVING count(*) >= 5) GROUP BY account)
+, bw AS (
+  SELECT account, max(CASE WHEN pnl <> 0 THEN pnl END) AS best, min(CASE WHEN pnl <> 0 THEN pnl END) AS worst
+  FROM log GROUP BY account HAVING count(*) >= 5)
+, logged AS (
+  SELECT sharpe.account, sharpe, max_drawdown, recent_trades, recent_roi, recent_win_rate, longest_win, longest_loss,
+         best, worst
+  FROM sharpe JOIN dd USING (account) LEFT JOIN recent USING (account) LEFT JOIN streak USING (account)
+  LEFT JOIN bw USING (account))
+, report AS (
+  SELECT coalesce(m.account, lg.account) AS account, m.written_at, m.total_trades, m.win_rate, m.total_pnl,
+         m.current_capital, m.roi, m.avg_win, m.avg_loss, e.win_loss_ratio, e.expectancy, lg.sharpe, lg.max_drawdown,
+         lg.recent_trades, lg.recent_roi, lg.recent_win_rate, lg.longest_win, lg.longest_loss, lg.best, lg.worst
+  FROM metrics m JOIN expect e USING (account) FULL JOIN logged lg ON lg.account = m.account)
+, checks AS (
+  SELECT m.account, m.win_rate * 100 AS wr, m.roi, m.total_trades, coalesce(dd.max_drawdown, 0.0) AS dd,
+         r.recent_trades, r.recent_win_rate
+  FROM metrics m LEFT JOIN dd USING (account) LEFT JOIN recent r USING (account))
+, findings AS (
+  SELECT account, 'win_rate' AS "check",
+         CASE WHEN wr < 40 THEN 'critical' WHEN wr < 50 THEN 'warning' ELSE 'ok' END AS severity, wr AS value
+  FROM checks WHERE wr IS NOT NULL
+  UNION ALL
+  SELECT account, 'roi', CASE WHEN roi < -20 THEN 'critical' WHEN roi < -10 THEN 'warning' WHEN roi > 0 THEN 'ok' END, roi
+  FROM checks WHERE roi IS NOT NULL AND (roi < -10 OR roi > 0)
+  UNION ALL
+  SELECT account, 'trades', CASE WHEN total_trades < 10 THEN 'warning' ELSE 'ok' END, total_trades
+  FROM checks WHERE total_trades IS NOT NULL
+  UNION ALL
+  SELECT account, 'recent_win_rate', CASE WHEN recent_win_rate < 40 THEN 'critical' ELSE 'warning' END, recent_win_rate
+  FROM checks WHERE recent_trades > 5 AND recent_win_rate < 50
+  UNION ALL
+  SELECT account, 'drawdown', CASE WHEN dd < -25 THEN 'critical' WHEN dd < -15 THEN 'warning' ELSE 'ok' END, dd
+  FROM checks WHERE dd IS NOT NULL)
+"""
+
+PERFORMANCE_REPORT_SQL = _REPORT + """
+SELECT account, total_trades, win_rate, total_pnl, current_capital, roi, avg_win, avg_loss, win_loss_ratio, expectancy,
+       sharpe, max_drawdown, recent_roi, recent_win_rate, longest_win, longest_loss, best, worst FROM report
+"""
+
+HEALTH_FINDINGS_SQL = _REPORT + 'SELECT account, "check", severity, CAST(value AS DOUBLE) AS value FROM findings'
+
+HEALTH_VERDICT_SQL = _REPORT + """
+SELECT account,
+       CASE WHEN count(CASE WHEN severity = 'critical' THEN 1 END) > 0 THEN 'stop'
+            WHEN count(CASE WHEN severity = 'warning' THEN 1 END) > 0 THEN 'monitor' ELSE 'continue' END AS verdict,
+       count(CASE WHEN severity = 'critical' THEN 1 END) AS n_critical,
+       count(CASE WHEN severity = 'warning' THEN 1 END) AS n_warning,
+       count(CASE WHEN severity = 'ok' THEN 1 END) AS n_ok
+FROM findings GROUP BY account
+"""
+
+METRIC_GRADES_SQL = _REPORT + """
+, fig AS (
+  SELECT account, metric, value FROM (
+    SELECT account, win_rate * 100 AS win_rate, sharpe, max_drawdown AS drawdown, current_capital AS capital, roi,
+           total_pnl AS pnl, win_loss_ratio AS ratio, expectancy, recent_roi, recent_win_rate
+    FROM report WHERE written_at IS NOT NULL)
+  UNPIVOT (value FOR metric IN (win_rate, sharpe, drawdown, capital, roi, pnl, ratio, expectancy, recent_roi,
+                                recent_win_rate)))
+SELECT account, metric, value,
+  CASE metric
+    WHEN 'win_rate' THEN CASE WHEN value >= 50 THEN 'good' WHEN value >= 45 THEN 'fair' ELSE 'bad' END
+    WHEN 'sharpe' THEN CASE WHEN value > 1 THEN 'good' WHEN value > 0 THEN 'fair' ELSE 'bad' END
+    WHEN 'drawdown' THEN CASE WHEN value > -10 THEN 'good' WHEN value > -20 THEN 'fair' ELSE 'bad' END
+    WHEN 'capital' THEN CASE WHEN value >= 100 THEN 'good' ELSE 'bad' END
+    WHEN 'roi' THEN CASE WHEN value >= 0 THEN 'good' ELSE 'bad' END
+    WHEN 'pnl' THEN CASE WHEN value > 0 THEN 'good' ELSE 'bad' END
+    WHEN 'ratio' THEN CASE WHEN value > 1 THEN 'good' ELSE 'bad' END
+    WHEN 'expectancy' THEN CASE WHEN value > 0 THEN 'good' ELSE 'bad' END
+    WHEN 'recent_roi' THEN CASE WHEN value >= 0 THEN 'good' ELSE 'bad' END
+    WHEN 'recent_win_rate' THEN CASE WHEN value >= 50 THEN 'good' ELSE 'bad' END
+  END AS grade
+FROM fig WHERE value IS NOT NULL
+"""
+
+_TRAINING = TRADE_LABELS_SQL.replace(
+    "SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+    ", labels AS (SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+).rstrip() + """)
+, train AS (SELECT l.symbol, l.ts, l.signal FROM labels l
+            WHERE l.symbol IN (SELECT symbol FROM c GROUP BY symbol HAVING count(*) >= 100))
+"""
+
+CLASS_DISTRIBUTION_SQL = _TRAINING + "SELECT CAST(signal AS INTEGER) AS signal, count(*) AS n FROM train GROUP BY signal"
+
+LABEL_ENCODE_SQL = _TRAINING + """
+SELECT t.symbol, t.ts, t.signal, CAST(k.class AS INTEGER) AS class FROM train t
+JOIN (SELECT signal, row_number() OVER (ORDER BY signal) - 1 AS class FROM (SELECT DISTINCT signal FROM train)) k
+USING (signal)
+"""
+
+RETRAIN_WINDOWS_SQL = TRADE_LABELS_SQL.replace(
+    "SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+    ", labels AS (SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest(buy_votes, sell_votes) / 3.0 AS signal_strength,",
+).rstrip() + """)
+, known AS (
+  SELECT l.symbol, l.ts, l.signal,
+         lead(l.ts, 24) OVER (PARTITION BY l.symbol ORDER BY l.ts) + INTERVAL 1 HOUR AS known_at
+  FROM labels l)
+, cutoffs AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2024-02-08 00:00:00+00', (SELECT max(ts) FROM c), INTERVAL 7 DAY))
+    AS cutoff)
+, ranked AS (
+  SELECT cutoff, symbol, ts, signal, row_number() OVER (PARTITION BY cutoff, symbol ORDER BY ts DESC) AS k
+  FROM known JOIN cutoffs ON known.known_at <= cutoffs.cutoff WHERE known_at IS NOT NULL)
+SELECT cutoff, symbol, ts, CAST(signal AS INTEGER) AS signal FROM ranked WHERE k <= 500
+"""
+
 ORACLE_SQL = {
     "candle_ingest": CANDLE_VERSIONS_SQL,
     "sma": MOVING_AVERAGES_SQL,
@@ -721,4 +898,16 @@ ORACLE_SQL = {
     "market_direction": MARKET_DIRECTION_SQL,
     "ma_cross": MA_CROSS_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
+    "ledger_build": LEDGER_SQL,
+    "trade_log_export": TRADE_LOG_EXPORT_SQL,
+    "metrics_ingest": METRICS_INGEST_SQL,
+    "expectancy": EXPECTANCY_SQL,
+    "performance_report": PERFORMANCE_REPORT_SQL,
+    "health_findings": HEALTH_FINDINGS_SQL,
+    "health_verdict": HEALTH_VERDICT_SQL,
+    "health_report": HEALTH_VERDICT_SQL,
+    "metric_grades": METRIC_GRADES_SQL,
+    "class_distribution": CLASS_DISTRIBUTION_SQL,
+    "label_encode": LABEL_ENCODE_SQL,
+    "retrain_windows": RETRAIN_WINDOWS_SQL,
 }

@@ -17,11 +17,13 @@ KEYS = {
     "sharpe_ratio": ["account"], "max_drawdown": ["account"], "streaks": ["account"],
     "best_worst_trade": ["account"], "hourly_stats": ["account", "hour"], "recent_trades": ["account", "seq"],
     "majority_vote": ["run_id", "symbol", "ts"], "trade_log_ingest": ["account", "seq"],
-    "recent_performance": ["account", "days"],
+    "recent_performance": ["account", "days"], "health_findings": ["account", "check"],
+    "metric_grades": ["account", "metric"], "class_distribution": ["signal"], "label_encode": ["symbol", "ts"],
+    "retrain_windows": ["cutoff", "symbol", "ts"],
 }
 MODULES = (market, accounts, reports, models)
 # Means rounded to cents may differ by one cent on an exact decimal tie.
-TOLERANCE = {"hourly_stats": 0.0100001}
+TOLERANCE = {"hourly_stats": 0.0100001, "trade_log_export": 0.0100001}
 
 
 def _keys(cols):
