@@ -8,6 +8,7 @@ MLlib passes over it start from stored rows instead of the feature plan.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -225,16 +226,33 @@ def scored_signals(spark: SparkSession, path: str, rows: DataFrame, context: Dat
     )
 
 
-def walk_forward_signals(spark, data_dir):
-    """Retrain at each weekly cutoff on its training rows and score the following week."""
-    candles = candles_of(spark, data_dir)
-    parts = []
-    for c in weekly_cutoffs(candles):
-        try:
-            part = signals_after(spark, data_dir, candles, c, c + timedelta(days=config.RETRAIN_DAYS))
-        except ValueError:
-            continue
-        parts.append(part.withColumn("cutoff", F.lit(c)))
+def walk_forward_signals(spark, data_dir, parallel: int = 4):
+    """Retrain at each weekly cutoff on its training rows and score the following week.
+
+    The feature rows are stored once; the cutoffs' fits are independent, so up
+    to ``parallel`` of them run at the same time.  A cutoff with fewer than 50
+    training rows is skipped.
+    """
+    candles = stored(candles_of(spark, data_dir))
+    matrix = stored(_features_by_key(spark, data_dir))
+    context = stored(ind.add_volatility(candles).select("symbol", "ts", F.col("close").alias("price"), "Volatility_ratio"))
+    cutoffs = weekly_cutoffs(candles)
+
+    def week(c: datetime):
+        path = model_path(spark, data_dir, c)
+        if not tr.exists(spark, path):
+            window = retrain_rows(candles, [c]).select("symbol", "ts")
+            rows = matrix.join(window, ["symbol", "ts"])
+            if rows.limit(config.MIN_TRAINING_ROWS).count() < config.MIN_TRAINING_ROWS:
+                return None
+            _, ens = fit(spark, rows)
+            tr.save(spark, ens, path)
+        nxt = c + timedelta(days=config.RETRAIN_DAYS)
+        later = matrix.where((F.col("ts") >= F.lit(c)) & (F.col("ts") < F.lit(nxt)))
+        return scored_signals(spark, path, later, context).withColumn("cutoff", F.lit(c))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = [p for p in pool.map(week, cutoffs) if p is not None]
     if not parts:
         return spark.createDataFrame([], "symbol STRING, ts TIMESTAMP, price DOUBLE, signal INT, decision STRING, "
                                      "confidence DOUBLE, Volatility_ratio DOUBLE, cutoff TIMESTAMP")
