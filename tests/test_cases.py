@@ -37,7 +37,7 @@ def test_ema_worked_case(spark):
     assert got[2:] == pytest.approx([11.0, 13.0])
 
 
-@pytest.mark.parametrize("block", [1, 3, 32, 64])
+@pytest.mark.parametrize("block", [None, 1, 3, 32, 64])
 def test_blocked_ema_equals_sequential_fold(spark, block):
     rng = np.random.default_rng(7)
     xs = list(np.cumsum(rng.normal(size=400)) + 100)
