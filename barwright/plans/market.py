@@ -8,7 +8,6 @@ output tables under the session's work folder and return them read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwright import config
 from barwright.operators import features as feat
@@ -69,7 +68,9 @@ def clean_ticks_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_candles(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
-    return ticks.resample(clean_ticks_of(spark, data_dir), timeframe)
+    feed = read_raw(spark, data_dir, "tick_feed")
+    instruments = read_raw(spark, data_dir, "instruments")
+    return ticks.resample_valid(ticks.classify_ticks(feed, instruments), timeframe)
 
 
 # -- indicators ----------------------------------------------------------------

@@ -78,10 +78,6 @@ def quarantined_log_lines(classified: DataFrame) -> DataFrame:
 
 # -- state documents ---------------------------------------------------------------
 
-STATE_FIELDS = [
-    "daily_trades", "daily_start_capital", "last_trade_date", "total_trades", "winning_trades",
-    "losing_trades", "entry_price", "total_pnl", "win_amounts", "loss_amounts",
-]
 _STATE_SCHEMA = (
     "daily_trades DOUBLE, daily_start_capital DOUBLE, last_trade_date STRING, total_trades DOUBLE, "
     "winning_trades DOUBLE, losing_trades DOUBLE, entry_price DOUBLE, total_pnl DOUBLE, "
@@ -146,10 +142,6 @@ def account_states(docs: DataFrame, accounts: DataFrame) -> DataFrame:
 
 # -- metrics documents ----------------------------------------------------------------
 
-METRIC_FIELDS = [
-    "total_trades", "winning_trades", "losing_trades", "win_rate", "total_pnl",
-    "current_capital", "roi", "avg_win", "avg_loss",
-]
 _METRICS_SCHEMA = (
     "timestamp STRING, total_trades DOUBLE, winning_trades DOUBLE, losing_trades DOUBLE, win_rate DOUBLE, "
     "total_pnl DOUBLE, current_capital DOUBLE, roi DOUBLE, avg_win DOUBLE, avg_loss DOUBLE"

@@ -67,17 +67,25 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step))
 
 
-def resample(ticks: DataFrame, timeframe: str | int = "1h") -> DataFrame:
-    """OHLCV candles per symbol and bucket of trade time.
+def resample_valid(classified: DataFrame, timeframe: str | int = "1h") -> DataFrame:
+    """Candles straight from classified trades, with one shuffle of the ticks.
 
-    Every aggregate here is decomposable (min/max by seq, sums, counts), so each
-    task pre-aggregates its ticks before the shuffle; a symbol that carries a
-    large share of all trades sends one partial row per bucket and task.
+    Re-delivered copies share their trade time, so they fall in the same
+    bucket: after one repartition by (symbol, bucket), copies are dropped and
+    the bucket aggregated inside the same partition.  A busy symbol spreads
+    over its buckets.
     """
     seconds = timeframe_seconds(timeframe)
+    valid = classified.where(F.col("reject_reason").isNull()).select(
+        "symbol", "seq", "price", "qty", bucket_start(F.col("ts"), seconds).alias("bucket")
+    )
+    once = valid.repartition("symbol", "bucket").dropDuplicates(["symbol", "bucket", "seq"])
+    return _aggregate(once)
+
+
+def _aggregate(ticks: DataFrame) -> DataFrame:
     return (
-        ticks.withColumn("bucket", bucket_start(F.col("ts"), seconds))
-        .groupBy("symbol", "bucket")
+        ticks.groupBy("symbol", "bucket")
         .agg(
             F.min_by("price", "seq").alias("open"),
             F.max("price").alias("high"),
@@ -89,3 +97,14 @@ def resample(ticks: DataFrame, timeframe: str | int = "1h") -> DataFrame:
         .withColumnRenamed("bucket", "ts")
         .select(*CANDLE_TRADE_COLUMNS)
     )
+
+
+def resample(ticks: DataFrame, timeframe: str | int = "1h") -> DataFrame:
+    """OHLCV candles per symbol and bucket of trade time.
+
+    Every aggregate here is decomposable (min/max by seq, sums, counts), so each
+    task pre-aggregates its ticks before the shuffle; a symbol that carries a
+    large share of all trades sends one partial row per bucket and task.
+    """
+    seconds = timeframe_seconds(timeframe)
+    return _aggregate(ticks.withColumn("bucket", bucket_start(F.col("ts"), seconds)))
