@@ -44,7 +44,7 @@ def write_ledger(spark: SparkSession, fill_events: DataFrame, accounts: DataFram
 def ledger_build(spark, data_dir):
     fills = read_raw(spark, data_dir, "fill_events")
     accounts = read_raw(spark, data_dir, "bot_accounts")
-    return write_ledger(spark, fills, accounts, table_path(spark, "accounts")).select(*led.LEDGER_COLUMNS)
+    return write_ledger(spark, fills, accounts, table_path(spark, "accounts", data_dir)).select(*led.LEDGER_COLUMNS)
 
 
 def _ledger_cols(spark, data_dir, cols):
@@ -183,7 +183,7 @@ def risk_screen(spark, data_dir):
         read_raw(spark, data_dir, "signal_feed"),
         read_raw(spark, data_dir, "fill_events"),
         read_raw(spark, data_dir, "bot_accounts"),
-        table_path(spark, "proposed_orders"),
+        table_path(spark, "proposed_orders", data_dir),
     ).select(*SCREEN_COLUMNS)
 
 
@@ -193,7 +193,7 @@ def risk_screen(spark, data_dir):
 def trade_log_export(spark, data_dir):
     """Write each account's ledger as the bot's trade-log CSV and return the rows written."""
     rows = sinks.rounded_trade_log(ledger_of(spark, data_dir))
-    sinks.write_trade_logs(rows, table_path(spark, "trade_logs"))
+    sinks.write_trade_logs(rows, table_path(spark, "trade_logs", data_dir))
     return rows.select(*sinks.EXPORT_COLUMNS)
 
 
@@ -206,7 +206,7 @@ STATE_COLUMNS = [
 def state_export(spark, data_dir):
     """Write each account's current state document, derived from its fills."""
     states = sinks.state_documents(ledger_of(spark, data_dir)).select(*STATE_COLUMNS)
-    path = table_path(spark, "states")
+    path = table_path(spark, "states", data_dir)
     sinks.write_json_documents(states, path)
     return spark.read.schema(states.schema).json(path).select(*STATE_COLUMNS)
 
@@ -222,6 +222,6 @@ def metrics_export(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     snap = metrics_snapshot(spark, data_dir, as_of).withColumn("timestamp", F.to_timestamp(F.lit(as_of)))
     rows = snap.select(*METRICS_EXPORT_COLUMNS)
     docs_out = rows.withColumn("timestamp", F.date_format("timestamp", sinks.ISO_MICROS))
-    path = table_path(spark, "metrics_docs")
+    path = table_path(spark, "metrics_docs", data_dir)
     sinks.write_json_documents(docs_out, path)
     return rows

@@ -45,7 +45,7 @@ def ingest_candles(spark: SparkSession, polls: DataFrame, out: str) -> DataFrame
 
 def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_raw(spark, data_dir, "bar_polls")
-    return ingest_candles(spark, polls, table_path(spark, "market")).select(*bars.INGEST_COLUMNS)
+    return ingest_candles(spark, polls, table_path(spark, "market", data_dir)).select(*bars.INGEST_COLUMNS)
 
 
 def cleanse_ticks(spark: SparkSession, feed: DataFrame, instruments: DataFrame, out: str) -> DataFrame:
@@ -58,7 +58,7 @@ def cleanse_ticks(spark: SparkSession, feed: DataFrame, instruments: DataFrame,
 def tick_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_raw(spark, data_dir, "tick_feed")
     instruments = read_raw(spark, data_dir, "instruments")
-    return cleanse_ticks(spark, feed, instruments, table_path(spark, "market")).select(*ticks.TICK_COLUMNS)
+    return cleanse_ticks(spark, feed, instruments, table_path(spark, "market", data_dir)).select(*ticks.TICK_COLUMNS)
 
 
 def clean_ticks_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def build_feature_table(spark: SparkSession, candles: DataFrame, out: str) -> Da
 
 def feature_table(spark, data_dir):
     candles = candle_ingest(spark, data_dir).where("closed").select(*bars.CANDLE_COLUMNS)
-    return build_feature_table(spark, candles, table_path(spark, "features"))
+    return build_feature_table(spark, candles, table_path(spark, "features", data_dir))
 
 
 def feature_rows(spark, data_dir) -> DataFrame:

@@ -106,10 +106,13 @@ def train_gradient_boosting(spark, data_dir):
     return _member_query(spark, data_dir, "boost")
 
 
-def train_and_save(spark: SparkSession, rows: DataFrame, as_of: str, settings: tr.MemberSettings = tr.SETTINGS) -> str:
+def train_and_save(
+    spark: SparkSession, rows: DataFrame, as_of: str, source: str, settings: tr.MemberSettings = tr.SETTINGS
+) -> str:
     """Fit the ensemble on ``rows`` and save it under a name stamped with ``as_of``."""
     _, ens = fit(spark, rows, settings)
-    path = f"{work_root(spark)}/models/{tr.stamp(as_of)}"
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    path = f"{work_root(spark)}/models/{tag}/{tr.stamp(as_of)}"
     tr.save(spark, ens, path)
     return path
 
@@ -123,7 +126,7 @@ def score(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
 
 def train_ensemble(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     rows = training_rows(spark, data_dir)
-    path = train_and_save(spark, rows, as_of)
+    path = train_and_save(spark, rows, as_of, data_dir)
     voted = score(spark, path, rows)
     return voted.select(
         "symbol", "ts", "signal",
@@ -180,7 +183,7 @@ def score_signals(spark, data_dir):
     cutoffs = weekly_cutoffs(candles)
     cutoff = cutoffs[-2] if len(cutoffs) > 1 else cutoffs[-1]
     signals = signals_after(spark, data_dir, candles, cutoff, None)
-    return write_table(signals, table_path(spark, "signals"))
+    return write_table(signals, table_path(spark, "signals", data_dir))
 
 
 def model_path(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
@@ -259,7 +262,7 @@ def walk_forward_signals(spark, data_dir, parallel: int = 4):
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return write_table(out, table_path(spark, "walk_forward_signals"))
+    return write_table(out, table_path(spark, "walk_forward_signals", data_dir))
 
 
 # -- member scores from a scoring service ----------------------------------------------------

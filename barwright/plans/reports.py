@@ -37,7 +37,7 @@ def ingest_trade_log(spark: SparkSession, lines: DataFrame, out: str) -> DataFra
 
 def trade_log_ingest(spark, data_dir):
     lines = read_raw(spark, data_dir, "log_lines")
-    return ingest_trade_log(spark, lines, table_path(spark, "reports")).select(*docs.TRADE_LOG_COLUMNS)
+    return ingest_trade_log(spark, lines, table_path(spark, "reports", data_dir)).select(*docs.TRADE_LOG_COLUMNS)
 
 
 def state_ingest(spark, data_dir):
@@ -164,7 +164,7 @@ def health_report(spark, data_dir):
         spark,
         read_raw(spark, data_dir, "metric_docs"),
         read_raw(spark, data_dir, "log_lines"),
-        table_path(spark, "health"),
+        table_path(spark, "health", data_dir),
     )
 
 
@@ -189,5 +189,5 @@ def performance_report(spark, data_dir):
         spark,
         read_raw(spark, data_dir, "metric_docs"),
         read_raw(spark, data_dir, "log_lines"),
-        table_path(spark, "performance"),
+        table_path(spark, "performance", data_dir),
     )

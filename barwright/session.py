@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -39,9 +40,14 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Path of a named output table under the work folder."""
-    return f"{work_root(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """Path of a named output table under the work folder.
+
+    Outputs are kept per source folder (a short hash of its path), so jobs run
+    over different inputs in one session never overwrite each other.
+    """
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/tables/{tag}/{name}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

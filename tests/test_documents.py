@@ -137,7 +137,7 @@ def test_metrics_export_round_trip(spark, data_root):
     rows = accounts.metrics_export(spark, data)
     from barwright.session import table_path
 
-    text = sinks.read_json_documents(spark, table_path(spark, "metrics_docs")).withColumn("written_at", F.lit(T).cast("timestamp"))
+    text = sinks.read_json_documents(spark, table_path(spark, "metrics_docs", data)).withColumn("written_at", F.lit(T).cast("timestamp"))
     back = docs.account_metrics(text)
     cols = ["total_trades", "winning_trades", "losing_trades", "win_rate", "total_pnl", "current_capital", "roi", "avg_win", "avg_loss"]
     assert rows.select("account", *cols).exceptAll(back.select("account", *cols)).count() == 0
