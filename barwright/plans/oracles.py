@@ -835,6 +835,26 @@ RETRAIN_WINDOWS_SQL = TRADE_LABELS_SQL.replace(
 SELECT cutoff, symbol, ts, CAST(signal AS INTEGER) AS signal FROM ranked WHERE k <= 500
 """
 
+
+BALANCES_SQL = """
+WITH latest AS (
+  SELECT account, max(fetched_at) AS fetched_at, arg_max(payload, (fetched_at, payload)) AS payload
+  FROM balance_payloads GROUP BY account
+), assets AS (
+  SELECT a.account, i.base_asset, i.quote_asset FROM bot_accounts a LEFT JOIN instruments i USING (symbol)
+), j AS (
+  SELECT l.account, l.fetched_at, l.payload, s.base_asset, s.quote_asset,
+         coalesce(json_valid(l.payload) AND json_type(l.payload) = 'OBJECT', false) AS ok
+  FROM latest l LEFT JOIN assets s USING (account)
+)
+SELECT account, fetched_at,
+  CASE WHEN ok THEN coalesce(TRY_CAST(json_extract_string(payload, '$."' || base_asset || '".free') AS DOUBLE), 0.0)
+       ELSE 0.0 END AS base_qty,
+  CASE WHEN ok THEN coalesce(TRY_CAST(json_extract_string(payload, '$."' || quote_asset || '".free') AS DOUBLE), 0.0)
+       ELSE 0.0 END AS cash
+FROM j
+"""
+
 ORACLE_SQL = {
     "candle_ingest": CANDLE_VERSIONS_SQL,
     "sma": MOVING_AVERAGES_SQL,
@@ -910,4 +930,5 @@ ORACLE_SQL = {
     "class_distribution": CLASS_DISTRIBUTION_SQL,
     "label_encode": LABEL_ENCODE_SQL,
     "retrain_windows": RETRAIN_WINDOWS_SQL,
+    "balance_ingest": BALANCES_SQL,
 }
