@@ -151,3 +151,58 @@ def test_fill_quarantine(spark, data_root, name):
     kept = led.kept_fills(c)
     assert kept.groupBy("account", "seq").count().where("count > 1").count() == 0
     assert led.quarantined_fills(c).where(F.col("action").isin("BUY", "SELL") & F.col("price").isNotNull()).count() == 0
+
+
+def _state_by_hand(docs_pdf, accounts_pdf):
+    """Latest document per account parsed with Python's json, defaults applied field by field."""
+    import json
+    import math
+
+    out = {}
+    latest = {}
+    for r in docs_pdf.itertuples():
+        key = (r.written_at, r.doc)
+        if r.account not in latest or key > latest[r.account]:
+            latest[r.account] = key
+    for acct in accounts_pdf["account"]:
+        if acct not in latest:
+            out[acct] = (None, 0, 10000.0, None, 0, 0, 0, None, 0.0, [], [], False)
+            continue
+        written, text = latest[acct]
+        try:
+            doc = json.loads(text)
+            corrupt = not isinstance(doc, dict)
+        except ValueError:
+            doc, corrupt = {}, True
+        if corrupt:
+            doc = {}
+
+        def val(k):
+            v = doc.get(k)
+            return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+        day = val("last_trade_date") or written.strftime("%Y-%m-%d")
+        out[acct] = (
+            written, int(val("daily_trades") or 0), float(val("daily_start_capital") if val("daily_start_capital") is not None else 10000.0),
+            day, int(val("total_trades") or 0), int(val("winning_trades") or 0), int(val("losing_trades") or 0),
+            val("entry_price"), float(val("total_pnl") or 0.0), list(val("win_amounts") or []), list(val("loss_amounts") or []),
+            corrupt,
+        )
+    return out
+
+
+def test_state_ingest_equals_python_parse(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    docs_df = spark.read.parquet(f"{d}/state_docs.parquet")
+    accts = spark.read.parquet(f"{d}/bot_accounts.parquet")
+    want = _state_by_hand(docs_df.toPandas(), accts.select("account").toPandas())
+    got = docs.account_states(docs_df, accts).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[r["account"]]
+        assert r["corrupt"] == w[11], r["account"]
+        assert (r["daily_trades"], r["total_trades"], r["winning_trades"], r["losing_trades"]) == (w[1], w[4], w[5], w[6])
+        assert r["daily_start_capital"] == pytest.approx(w[2]) and r["total_pnl"] == pytest.approx(w[8])
+        assert (r["entry_price"] is None) == (w[7] is None)
+        assert (None if r["last_trade_date"] is None else str(r["last_trade_date"])) == w[3]
+        assert r["win_amounts"] == pytest.approx(w[9]) and r["loss_amounts"] == pytest.approx(w[10])
