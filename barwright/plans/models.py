@@ -29,8 +29,12 @@ HOUR_US = 3_600_000_000
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled feature-matrix rows of symbols with enough history; rejects sets under 50 rows."""
-    rows = feat.feature_matrix(feature_rows(spark, data_dir))
+    """Pooled feature-matrix rows of symbols with enough history; rejects sets under 50 rows.
+
+    The rows are checkpointed once, since the count guard, class counts,
+    scaler statistics and label set each read them again.
+    """
+    rows = stored(feat.feature_matrix(feature_rows(spark, data_dir)))
     return require_rows(rows)
 
 
