@@ -23,21 +23,24 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints.
+    """The shared folder for written tables, models and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without one gets a fresh private folder, which is then registered as its
-    checkpoint folder so later calls agree.
+    It is the folder named in ``spark.checkpoint.dir`` itself, so that a later
+    application with the same setting finds the tables and streams of an
+    earlier one.  Only a local-mode session without the setting gets a fresh
+    private folder, which then serves the whole session.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="barwright-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="barwright-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root.rstrip("/")
 
 
 def table_path(spark: SparkSession, name: str, source: str) -> str:
