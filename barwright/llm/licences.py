@@ -55,14 +55,12 @@ def licences(docs: DataFrame, sentences: dict[str, str] | None = None, rules: li
     Null and empty texts hold none.  A document with several licences has a row for
     each; repeated rows of a document count as one text that repeats.
     """
-    spark = docs.sparkSession
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = spark.sql("select * from values " + ", ".join("(?, ?)" for _ in sentences) + " as t(id, raw)", args=[x for pair in sentences.items() for x in pair])
-    known = known.select("id", normalised(F.col("raw")).alias("words"))
+    known = F.map_from_entries(F.array(*(F.struct(normalised(F.lit(text)), F.lit(name)) for name, text in sentences.items())))
     shortest = min(map(len, sentences.values())) // 2
     cut = F.posexplode(F.split("text", r"[\n\r]+|(?<=[.:;!?])\s+"))
     found = docs.select("doc_id", cut.alias("place", "sentence")).filter(F.length("sentence") >= shortest)
-    found = found.withColumn("words", normalised(F.col("sentence"))).join(F.broadcast(known), "words")
+    found = found.select("doc_id", "place", F.try_element_at(known, normalised(F.col("sentence"))).alias("id")).filter("id is not null")
     order = F.transform(F.sort_array(F.collect_list(F.struct("place", "id"))), lambda x: x["id"])
     ids = found.groupBy("doc_id").agg(order.alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
