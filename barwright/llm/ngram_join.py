@@ -8,31 +8,35 @@ traversal counts the overlap of a probe with every set below a node at once and
 leaves a subtree as soon as the members that remain cannot reach the overlap
 needed.  Pairs found are confirmed on the full sets.
 
-Of the ``SKETCH`` smallest members of two linked sets' union, each is common
-with probability 0.75 or more; fewer than ``SHARED`` of them are common with
-probability below 1e-12.  Sets no larger than the sketch are compared whole.
+The ``SKETCH`` smallest members of two linked sets' union are a random draw of it, of
+which three in four are common on average; a pair is passed over when it has fewer than
+that by ``DEVIATIONS`` standard deviations, which befalls one linked pair in a billion.
+Sets no larger than three quarters of the sketch are compared whole, without a loss.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.components import components
 from barwright.llm.shingles import text_sets
 from barwright.llm.tables import read, written
 
-SKETCH = 48
-#: Share of a sketch that linked sets have in common.
-SHARED = 0.25
+SKETCH = 72
+#: Standard deviations below the mean that the overlap of linked sketches may lie.
+DEVIATIONS = 6.0
 #: Most rows of a block side; larger groups are cut and compared side by side.
 SIDE = 128
 #: Keys of each set used to find most components before the full search.
 QUICK_KEYS = 4
+#: Pairs of a set that this first search weighs against each other.
+BEST_OF = 64
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +50,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(low, pa.list_(pa.int64()))], ["doc_id", "n", "one", "two", "sketch"])
 
 
+def _needed(n: Column) -> Column:
+    """Members that the sketch of a set of ``n`` shares with that of any set it links with."""
+    left_out = F.greatest(F.lit(0.0), 1 - SKETCH * 0.75 / n)
+    drawn = 0.75 * SKETCH - DEVIATIONS * F.sqrt(SKETCH * 0.1875 * left_out)
+    return F.greatest(F.lit(1), F.when(left_out > 0, F.least(drawn, 0.75 * n)).otherwise(0.75 * n)).cast("int")
+
+
 def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 500):
@@ -68,17 +79,21 @@ class Tree:
             node[1] = max(node[1], left)
         node[2].append(item)
 
-    def search(self, probe: set[int], need: int) -> Iterator[int]:
-        """Items whose set shares ``need`` members with ``probe``."""
+    def search(self, probe: set[int], need: int) -> Iterator[tuple[int, int]]:
+        """Items whose set shares ``need`` members with ``probe``, and how many; the nearest paths come first."""
         stack = [(self.root, 0)]
         while stack:
             (below, _, items), shared = stack.pop()
             if shared >= need:
-                yield from items
+                yield from ((item, shared) for item in items)
+            alike = []
             for m, node in below.items():
-                now = shared + (m in probe)
-                if now + node[1] >= need:
-                    stack.append((node, now))
+                if m in probe:
+                    if shared + 1 + node[1] >= need:
+                        alike.append((node, shared + 1))
+                elif shared + node[1] >= need:
+                    stack.append((node, shared))
+            stack += alike
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -95,30 +110,34 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
 
 
 def _pairs(every: bool):
-    """Candidate pairs of a block: all between components, or a spanning forest."""
+    """Candidate pairs of a block: all between components, or one for each row that has any.
+
+    The tree holds each set from the block's key on, so what many sets share after it
+    is one path.  A pair that shares an earlier member is left to that member's block:
+    sets are held apart by the member before the key, and a tree whose sets share it
+    with the probe is passed over whole.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a: list[int] = []
         b: list[int] = []
         for rows in _grouped(batches):
-            tree, group = Tree(), {}
-
-            def top(x: int) -> int:
-                while group.get(x, x) != x:
-                    x = group[x]
-                return x
-
+            trees, before = {}, []
             for k, row in enumerate(rows):
-                need = max(1, int(SHARED * row["size"]))
-                for j in tree.search(set(row["members"]), need):
-                    other = rows[j]
-                    x, y = top(row["component"]), top(other["component"])
-                    if x != y and 4 * min(row["n"], other["n"]) >= 3 * max(row["n"], other["n"]):
+                members = row["members"]
+                at = members.index(row["key"])
+                before.append(set(members[:at]) if every else set())
+                if not row["main"]:
+                    probe, need = set(members[at:]), row["need"] if every else 1 + (len(members) - at) // 2
+                    found = chain.from_iterable(tree.search(probe, need) for last, tree in trees.items() if last not in before[k])
+                    found = ((shared, j) for j, shared in found if row["component"] != rows[j]["component"] and 4 * min(row["n"], rows[j]["n"]) >= 3 * max(row["n"], rows[j]["n"]) and before[k].isdisjoint(before[j]))
+                    if not every:
+                        found = sorted(islice(found, BEST_OF))[-1:]
+                    for _, j in found:
                         a.append(row["doc_id"])
-                        b.append(other["doc_id"])
-                        if not every:
-                            group[x] = y
-                tree.add(row["members"], k)
+                        b.append(rows[j]["doc_id"])
+                last = members[at - 1] if every and at else None
+                trees.setdefault(last, Tree()).add(members[at:], k)
             if len(a) > 50_000:
                 yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
                 a, b = [], []
@@ -127,15 +146,46 @@ def _pairs(every: bool):
     return search
 
 
-def _candidates(keys: DataFrame, every: bool) -> DataFrame:
-    """Pairs of sets that share a key; large groups meet in blocks of bounded size."""
-    sides = F.ceil(F.col("count") / SIDE).cast("int")
-    side = F.pmod(F.xxhash64("doc_id", "key"), sides).cast("int")
-    met = F.sequence(F.lit(0), F.col("sides") - 1) if every else F.when(F.col("side") == 0, F.sequence(F.lit(0), F.col("sides") - 1)).otherwise(F.array(F.lit(0)))
-    block = F.xxhash64("key", F.least("side", "met"), F.greatest("side", "met"))
-    rows = keys.withColumns({"sides": sides, "side": side}).withColumn("met", F.explode(met)).withColumn("block", block)
-    rows = rows.select("block", "doc_id", "n", "size", "component", "members").repartition("block").sortWithinPartitions("block", "doc_id")
-    return rows.mapInArrow(_pairs(every), "a long, b long").distinct()
+def _searched(rows: DataFrame, every: bool) -> DataFrame:
+    """Search blocks whose rows have ``block`` and ``main``; rows of the main component come first and need no search."""
+    rows = rows.select("block", "main", "key", "doc_id", "n", "need", "component", "members")
+    return rows.repartition("block").sortWithinPartitions("block", F.desc("main"), "doc_id").mapInArrow(_pairs(every), "a long, b long").distinct()
+
+
+def _sides(count: Column) -> Column:
+    return F.ceil(count / SIDE).cast("int")
+
+
+def _upto(sides: Column) -> Column:
+    """The numbers from 0 to below ``sides``; none for 0."""
+    return F.when(sides > 0, F.sequence(F.lit(0), sides - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _some_pairs(keys: DataFrame) -> DataFrame:
+    """A pair for most sets that have a similar one: each key's first block meets all others."""
+    rows = keys.withColumn("sides", _sides(F.col("count"))).withColumn("side", F.pmod(F.xxhash64("doc_id", "key"), "sides").cast("int"))
+    met = F.when(F.col("side") == 0, _upto(F.col("sides"))).otherwise(F.array("side"))
+    rows = rows.withColumns({"block": F.explode(met), "main": F.lit(False)}).withColumn("block", F.xxhash64("key", "block"))
+    return _searched(rows, False)
+
+
+def _other_pairs(keys: DataFrame) -> DataFrame:
+    """All pairs that share a key but no component.
+
+    Sets of a key's largest component are never compared with each other; the rest
+    meet them, and each other, in blocks of bounded size.
+    """
+    sizes = keys.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.max("n").alias("inside"), F.sum("n").alias("total"))
+    largest = largest.filter("inside < total").withColumns({"mains": _sides(F.col("inside")), "others": _sides(F.col("total") - F.col("inside"))})
+    rows = keys.join(largest, "key").withColumn("main", F.col("component") == F.col("most"))
+    side = F.pmod(F.xxhash64("doc_id", "key"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+    rows = rows.withColumn("side", side)
+    with_main = F.when(F.col("main"), F.transform(_upto(F.col("others")), lambda o: F.struct(F.lit(-1).alias("kind"), F.col("side").alias("one"), o.alias("two"))))
+    with_main = with_main.otherwise(F.transform(_upto(F.col("mains")), lambda m: F.struct(F.lit(-1).alias("kind"), m.alias("one"), F.col("side").alias("two"))))
+    among = F.transform(_upto(F.col("others")), lambda o: F.struct(F.lit(0).alias("kind"), F.least("side", o).alias("one"), F.greatest("side", o).alias("two")))
+    blocks = F.when(F.col("main"), with_main).when(F.col("others") == 1, with_main).otherwise(F.concat(with_main, among))
+    return _searched(rows.withColumn("block", F.explode(blocks)).withColumn("block", F.xxhash64("key", "block")), True)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -159,11 +209,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     firsts = sketches.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     posted = firsts.select("doc_id", "n", F.explode("sketch").alias("key"))
     counts = posted.groupBy("key").agg(F.count("*").alias("count")).filter("count > 1")
-    size = F.least("n", F.lit(SKETCH))
-    need = F.greatest(F.lit(1), F.floor(SHARED * size)).cast("int")
     ordered = (
         posted.join(counts, "key").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("order"))
-        .withColumns({"size": size, "need": need}).filter(F.size("order") >= F.col("need"))
+        .withColumn("need", _needed(F.col("n"))).filter(F.size("order") >= F.col("need"))
     )
     ordered = written(ordered.withColumn("members", F.col("order.key")), "ordered-sets")
     sets = docs.select("doc_id", "text").join(ordered.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -171,14 +219,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     keyed = ordered.withColumn("keys", F.slice("order", 1, F.size("order") - F.col("need") + 1))
     quick = F.slice(F.array_sort(F.transform("keys", lambda k: F.struct(k["key"].alias("key"), k["count"].alias("count")))), 1, QUICK_KEYS)
-    links = written(_confirmed(_candidates(keyed.withColumns({"component": F.col("doc_id"), "k": F.explode(quick)}).select("*", "k.*"), False), sets), "links")
+    links = written(_confirmed(_some_pairs(keyed.withColumns({"component": F.col("doc_id"), "k": F.explode(quick)}).select("*", "k.*")), sets), "links")
     found = components(links)
     keyed = keyed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     keyed = written(keyed, "keyed-sets")
-    single = keyed.select("component", F.explode("keys").alias("k")).select("component", "k.key")
-    mixed = single.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    rest = keyed.withColumn("k", F.explode("keys")).select("*", "k.*").join(mixed, "key", "left_semi")
-    more = _confirmed(written(_candidates(rest, True), "pairs"), sets)
+    more = _confirmed(written(_other_pairs(keyed.withColumn("k", F.explode("keys")).select("*", "k.*")), "pairs"), sets)
     found = components(links.unionByName(more)).withColumnRenamed("id", "first")
     member = same.join(found, "first", "left").select("n", "one", "two", F.coalesce("component", "first").alias("component"))
     return sketches.join(member, ["n", "one", "two"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
