@@ -28,7 +28,7 @@ def fills_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger from the landed fills and accounts, materialized once per job."""
     accounts = read_raw(spark, data_dir, "bot_accounts")
-    return stored(led.build_ledger(fills_of(spark, data_dir), accounts))
+    return stored(led.build_ledger(stored(fills_of(spark, data_dir)), accounts))
 
 
 def write_ledger(spark: SparkSession, fill_events: DataFrame, accounts: DataFrame, out: str) -> DataFrame:
@@ -38,7 +38,7 @@ def write_ledger(spark: SparkSession, fill_events: DataFrame, accounts: DataFram
     """
     classified = led.classify_fills(fill_events)
     write_table(led.quarantined_fills(classified), f"{out}/fills_quarantine")
-    return write_table(led.build_ledger(led.kept_fills(classified), accounts), f"{out}/ledger")
+    return write_table(led.build_ledger(stored(led.kept_fills(classified)), accounts), f"{out}/ledger")
 
 
 def ledger_build(spark, data_dir):
@@ -48,7 +48,8 @@ def ledger_build(spark, data_dir):
 
 
 def _ledger_cols(spark, data_dir, cols):
-    return ledger_of(spark, data_dir).select("account", "seq", *cols)
+    accounts = read_raw(spark, data_dir, "bot_accounts")
+    return led.build_ledger(stored(fills_of(spark, data_dir)), accounts).select("account", "seq", *cols)
 
 
 def running_balances(spark, data_dir):
@@ -72,9 +73,7 @@ def win_loss_stats(spark, data_dir):
 
 
 def daily_counters(spark, data_dir):
-    return ledger_of(spark, data_dir).select(
-        "account", "seq", F.to_date("ts").alias("day"), "daily_trades", "daily_start_capital"
-    )
+    return _ledger_cols(spark, data_dir, [F.to_date("ts").alias("day"), "daily_trades", "daily_start_capital"])
 
 
 # -- valuation ---------------------------------------------------------------------
@@ -105,21 +104,21 @@ def signal_context(spark, data_dir):
     return context_of(spark, data_dir).select(*asof.CONTEXT_COLUMNS)
 
 
-def risk_gate(spark, data_dir):
-    return risk.add_gate(context_of(spark, data_dir)).select(*CTX_KEYS, "can_trade", "reason")
+def risk_gate(spark, data_dir, limits: risk.RiskLimits = risk.LIMITS):
+    return risk.add_gate(context_of(spark, data_dir), limits).select(*CTX_KEYS, "can_trade", "reason")
 
 
 def volatility_multiplier(spark, data_dir):
     return context_of(spark, data_dir).select(*CTX_KEYS, risk.multiplier().alias("mult"))
 
 
-def exit_checks(spark, data_dir):
-    stop, take = risk.exit_tests()
+def exit_checks(spark, data_dir, limits: risk.RiskLimits = risk.LIMITS):
+    stop, take = risk.exit_tests(limits.stop_loss_pct, limits.take_profit_pct)
     return context_of(spark, data_dir).select(*CTX_KEYS, stop.alias("stop_loss"), take.alias("take_profit"))
 
 
-def exit_override(spark, data_dir):
-    x = risk.add_exit_override(context_of(spark, data_dir))
+def exit_override(spark, data_dir, limits: risk.RiskLimits = risk.LIMITS):
+    x = risk.add_exit_override(context_of(spark, data_dir), limits)
     return x.select(
         *CTX_KEYS,
         F.col("decision_after").alias("decision"),
@@ -128,10 +127,10 @@ def exit_override(spark, data_dir):
     )
 
 
-def confidence_filter(spark, data_dir):
-    x = risk.add_exit_override(context_of(spark, data_dir))
+def confidence_filter(spark, data_dir, limits: risk.RiskLimits = risk.LIMITS):
+    x = risk.add_exit_override(context_of(spark, data_dir), limits)
     dec, conf = F.col("decision_after"), F.col("confidence_after")
-    return x.where(risk.passes_confidence(dec, conf)).select(
+    return x.where(risk.passes_confidence(dec, conf, limits.min_confidence)).select(
         *CTX_KEYS, dec.alias("decision"), conf.alias("confidence")
     )
 

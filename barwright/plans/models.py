@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,11 +143,11 @@ def train_ensemble(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
 
 
 def weekly_cutoffs(candles: DataFrame, first: str = config.FIRST_CUTOFF, days: int = config.RETRAIN_DAYS) -> list[datetime]:
-    """Cutoffs from ``first`` every ``days`` while at or before the last candle (one scalar read)."""
-    last = candles.agg(F.max("ts")).first()[0]
-    start = datetime.fromisoformat(first)
+    """UTC cutoffs from ``first`` every ``days`` while at or before the last candle (one scalar read)."""
+    last = candles.agg(F.max(F.unix_micros("ts"))).first()[0]
+    start = datetime.fromisoformat(first).replace(tzinfo=timezone.utc)
     out = []
-    while last is not None and start <= last:
+    while last is not None and start.timestamp() * 1_000_000 <= last:
         out.append(start)
         start += timedelta(days=days)
     return out
@@ -157,24 +157,23 @@ def retrain_rows(candles: DataFrame, cutoffs: list[datetime], window: int = conf
     """Training rows per cutoff: each symbol's latest ``window`` candles whose
     24-bar label was fully known by the cutoff.
 
-    A candle is repeated only for the cutoffs at or after the time its label
-    became known (a generator over the cutoff list, not a join), then limited
-    per (cutoff, symbol).
+    A candle belongs to a cutoff when its label was known by then and that of the
+    candle ``window`` places later was not, so it is repeated only for those.
     """
     horizon = max(config.LABEL_HORIZONS)
     w = series_window("symbol", "ts")
     known = F.unix_micros(F.lead("ts", horizon).over(w)) + F.lit(HOUR_US)
     labeled = reg.add_labels(candles).withColumn("_known", known).where(F.col("_known").isNotNull())
-    cut_us = F.array(*[F.lit(int(c.timestamp() * 1_000_000)) for c in cutoffs])
-    rows = labeled.withColumn("_cut", F.explode(F.filter(cut_us, lambda c: c >= F.col("_known"))))
-    rank = F.row_number().over(series_window(["_cut", "symbol"], "ts").orderBy(F.col("ts").desc()))
-    top = rows.withColumn("_k", rank).where(F.col("_k") <= window)
-    return top.withColumn("cutoff", F.timestamp_micros("_cut"))
+    labeled = labeled.withColumn("_left", F.lead("_known", window).over(w))
+    cut_us = F.array(*[F.lit(int(c.timestamp() * 1_000_000)) for c in cutoffs]).cast("array<bigint>")
+    inside = F.filter(cut_us, lambda c: (c >= F.col("_known")) & (F.col("_left").isNull() | (F.col("_left") > c)))
+    return labeled.withColumn("_cut", F.explode(inside)).withColumn("cutoff", F.timestamp_micros("_cut"))
 
 
-def retrain_windows(spark, data_dir):
+def retrain_windows(spark, data_dir, first: str = config.FIRST_CUTOFF, days: int = config.RETRAIN_DAYS, window: int = config.TRAILING_BARS):
+    """Training rows of every cutoff from ``first`` on, each ``days`` apart and ``window`` candles long."""
     candles = candles_of(spark, data_dir)
-    return retrain_rows(candles, weekly_cutoffs(candles)).select("cutoff", "symbol", "ts", "signal")
+    return retrain_rows(candles, weekly_cutoffs(candles, first, days), window).select("cutoff", "symbol", "ts", "signal")
 
 
 def _features_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,14 +189,16 @@ def score_signals(spark, data_dir):
     return write_table(signals, table_path(spark, "signals", data_dir))
 
 
-def model_path(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+def model_path(spark: SparkSession, data_dir: str, candles: DataFrame, cutoff: datetime, settings=tr.SETTINGS) -> str:
+    """Folder of the model for a cutoff; other candles or settings get another folder."""
+    version = candles.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(candles.columns)))).first()
+    tag = hashlib.sha1(repr((data_dir, tuple(version), settings)).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/models/{tag}/{tr.stamp(cutoff.isoformat(sep=' '))}"
 
 
 def model_at(spark: SparkSession, data_dir: str, candles: DataFrame, cutoff: datetime, settings=tr.SETTINGS) -> str:
     """The ensemble trained on the cutoff's training rows; a model already saved for it is reused."""
-    path = model_path(spark, data_dir, cutoff)
+    path = model_path(spark, data_dir, candles, cutoff, settings)
     if tr.exists(spark, path):
         return path
     matrix = stored(_features_by_key(spark, data_dir))
@@ -246,7 +247,7 @@ def walk_forward_signals(spark, data_dir, parallel: int = 4):
     cutoffs = weekly_cutoffs(candles)
 
     def week(c: datetime):
-        path = model_path(spark, data_dir, c)
+        path = model_path(spark, data_dir, candles, c)
         if not tr.exists(spark, path):
             window = retrain_rows(candles, [c]).select("symbol", "ts")
             rows = matrix.join(window, ["symbol", "ts"])

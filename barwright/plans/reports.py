@@ -113,8 +113,8 @@ def report_figures(metrics: DataFrame, log: DataFrame, as_of: str = config.DEFAU
     return m.join(logged, "account", "full")
 
 
-def metric_grades(spark, data_dir):
-    fig = report_figures(metrics_of(spark, data_dir), log_of(spark, data_dir))
+def metric_grades(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
+    fig = report_figures(metrics_of(spark, data_dir), log_of(spark, data_dir), as_of)
     fig = fig.where(F.col("written_at").isNotNull()).select(
         "account",
         (F.col("win_rate") * 100).alias("win_rate"),
@@ -143,28 +143,29 @@ def _health_inputs(metrics: DataFrame, log: DataFrame, as_of: str = config.DEFAU
     )
 
 
-def health_findings(spark, data_dir):
-    return health.health_findings(_health_inputs(metrics_of(spark, data_dir), log_of(spark, data_dir)))
+def health_findings(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
+    return health.health_findings(_health_inputs(metrics_of(spark, data_dir), log_of(spark, data_dir), as_of))
 
 
-def health_verdict(spark, data_dir):
-    return health.health_verdict(health_findings(spark, data_dir))
+def health_verdict(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
+    return health.health_verdict(health_findings(spark, data_dir, as_of))
 
 
-def write_health(spark: SparkSession, metric_docs: DataFrame, log_lines: DataFrame, out: str) -> DataFrame:
+def write_health(spark: SparkSession, metric_docs: DataFrame, log_lines: DataFrame, out: str, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
     """Write findings to ``out/health_findings`` and verdicts to ``out/health_verdicts``."""
     metrics = docs.account_metrics(metric_docs)
     log = stored(docs.trade_log(docs.classify_log_lines(log_lines)))
-    findings = write_table(health.health_findings(_health_inputs(metrics, log)), f"{out}/health_findings")
+    findings = write_table(health.health_findings(_health_inputs(metrics, log, as_of)), f"{out}/health_findings")
     return write_table(health.health_verdict(findings), f"{out}/health_verdicts")
 
 
-def health_report(spark, data_dir):
+def health_report(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     return write_health(
         spark,
         read_raw(spark, data_dir, "metric_docs"),
         read_raw(spark, data_dir, "log_lines"),
         table_path(spark, "health", data_dir),
+        as_of,
     )
 
 
@@ -175,19 +176,20 @@ REPORT_COLUMNS = [
 ]
 
 
-def write_performance_report(spark: SparkSession, metric_docs: DataFrame, log_lines: DataFrame, out: str) -> DataFrame:
+def write_performance_report(spark: SparkSession, metric_docs: DataFrame, log_lines: DataFrame, out: str, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
     """Quarantine unreadable inputs and write one performance row per account to ``out/report``."""
     classified = docs.classify_log_lines(log_lines)
     write_table(docs.quarantined_log_lines(classified), f"{out}/log_quarantine")
     write_table(docs.unreadable_metric_docs(metric_docs), f"{out}/metrics_quarantine")
-    fig = report_figures(docs.account_metrics(metric_docs), stored(docs.trade_log(classified)))
+    fig = report_figures(docs.account_metrics(metric_docs), stored(docs.trade_log(classified)), as_of)
     return write_table(fig.select(*REPORT_COLUMNS), f"{out}/report")
 
 
-def performance_report(spark, data_dir):
+def performance_report(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     return write_performance_report(
         spark,
         read_raw(spark, data_dir, "metric_docs"),
         read_raw(spark, data_dir, "log_lines"),
         table_path(spark, "performance", data_dir),
+        as_of,
     )

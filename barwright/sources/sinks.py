@@ -24,14 +24,12 @@ def rounded_trade_log(ledger: DataFrame) -> DataFrame:
 
 
 def write_trade_logs(rows: DataFrame, path: str) -> None:
-    """One headed CSV folder per account, lines in seq order.
+    """One headed CSV file per account, lines in seq order.
 
-    A range partitioning on (account, seq) keeps each task's lines contiguous
-    and ordered, so a long account log is written by several tasks as ordered
-    part files instead of by one task.
+    The bot keeps a single file per account, so one task writes all of an
+    account's lines; accounts are spread over the tasks.
     """
-    n = max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    out = rows.repartitionByRange(n, "account", "seq").sortWithinPartitions("account", "seq")
+    out = rows.repartition("account").sortWithinPartitions("account", "seq")
     out.select(
         "account",
         F.date_format("ts", ISO_MICROS).alias("timestamp"),
