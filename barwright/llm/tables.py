@@ -26,7 +26,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path, before = fresh_path(spark, name), spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.select("*").write.parquet(path)  # a new query, as the switch is read when one is made
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
