@@ -149,7 +149,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     ``texts`` has one row per ``doc_id`` with a ``text`` that is not null.
     """
-    found = written(texts.select("doc_id", "text").mapInArrow(_anchored, "key long, doc_id long, place long"), "anchors")
+    # anchors are cheaper to find twice than to store: there is one for every 35 bytes or so
+    found = texts.select("doc_id", "text").mapInArrow(_anchored, "key long, doc_id long, place long")
     often = found.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     per_text = found.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
     around = texts.select("doc_id", "text").join(per_text, "doc_id").mapInArrow(_surroundings, "key long, doc_id long, place long, around binary")
