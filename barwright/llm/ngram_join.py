@@ -4,9 +4,9 @@ Texts link when their shingle sets have a Jaccard similarity of at least 0.75.
 Equal sets are folded into one first.  Each remaining set is represented by its
 ``SKETCH`` smallest hashes, put into one global order (rarest first).  Sets that
 share ordered members meet in blocks, where a prefix tree holds them: one
-traversal counts the overlap of a probe with every set below a node at once and
-leaves a subtree as soon as the members that remain cannot reach the overlap
-needed.  Pairs found are confirmed on the full sets.
+traversal counts the overlap of all probes with every set below a node at once,
+and a probe leaves a subtree as soon as the members that remain cannot reach the
+overlap needed.  Pairs found are confirmed on the full sets.
 
 The ``SKETCH`` smallest members of two linked sets' union are a random draw of it, of
 which three in four are common on average; a pair is passed over when it has fewer than
@@ -17,7 +17,7 @@ Sets no larger than three quarters of the sketch are compared whole, without a l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,9 @@ SKETCH = 72
 #: Standard deviations below the mean that the overlap of linked sketches may lie.
 DEVIATIONS = 6.0
 #: Most rows of a block side; larger groups are cut and compared side by side.
-SIDE = 128
+SIDE = 256
 #: Keys of each set used to find most components before the full search.
 QUICK_KEYS = 4
-#: Pairs of a set that this first search weighs against each other.
-BEST_OF = 64
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,92 +62,151 @@ def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column(0), pa.array(list(text_sets(part.column(1))), pa.list_(pa.int64()))], ["doc_id", "members"])
 
 
-class Tree:
-    """Prefix tree of ordered sets; each node knows the longest path below it."""
-
-    def __init__(self) -> None:
-        self.root: list = [{}, 0, []]
-
-    def add(self, members: list[int], item: int) -> None:
-        node, left = self.root, len(members)
-        node[1] = max(node[1], left)
-        for m in members:
-            left -= 1
-            node = node[0].setdefault(m, [{}, 0, []])
-            node[1] = max(node[1], left)
-        node[2].append(item)
-
-    def search(self, probe: set[int], need: int) -> Iterator[tuple[int, int]]:
-        """Items whose set shares ``need`` members with ``probe``, and how many; the nearest paths come first."""
-        stack = [(self.root, 0)]
-        while stack:
-            (below, _, items), shared = stack.pop()
-            if shared >= need:
-                yield from ((item, shared) for item in items)
-            alike = []
-            for m, node in below.items():
-                if m in probe:
-                    if shared + 1 + node[1] >= need:
-                        alike.append((node, shared + 1))
-                elif shared + node[1] >= need:
-                    stack.append((node, shared))
-            stack += alike
-
-
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Rows of equal ``block``, which arrive one after another."""
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and row["block"] != held[0]["block"]:
-                yield held
-                held = []
-            held.append(row)
-    if held:
-        yield held
-
-
-def _pairs(every: bool):
-    """Candidate pairs of a block: all between components, or one for each row that has any.
-
-    The tree holds each set from the block's key on, so what many sets share after it
-    is one path.  A pair that shares an earlier member is left to that member's block:
-    sets are held apart by the member before the key, and a tree whose sets share it
-    with the probe is passed over whole.
+def _overlaps(paths: list[list[int]], has: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Members that every path shares with every probe; negative where a probe misses its ``need``.
+
+    Sorted paths form a prefix tree: a node is a run of them that begin alike.  One
+    traversal serves all probes.  ``has`` tells which probes (columns) hold a member
+    (row); what they share with a node's path is counted once for all sets below it, and
+    a probe leaves a subtree when the longest path that remains cannot give what it needs.
+    """
+    out = np.full((len(paths), len(need)), -1, np.int16)
+    order = sorted(range(len(paths)), key=paths.__getitem__)
+    stack = [(0, len(paths), 0, np.zeros(len(need), np.int16))]
+    while stack:
+        low, high, depth, shared = stack.pop()
+        first, last = paths[order[low]], paths[order[high - 1]]
+        end = len(first) if high - low == 1 else next((k for k in range(depth, len(first)) if first[k] != last[k]), len(first))
+        if end > depth:
+            shared = shared + np.add.reduce(has[first[depth:end]], 0, dtype=np.int16)
+        left = max(len(paths[k]) for k in order[low:high]) - end
+        shared = np.where(shared + left >= need, shared, np.int16(-2 * SKETCH))
+        if shared.max() < 0:
+            continue
+        while low < high and len(paths[order[low]]) == end:
+            out[order[low]] = shared
+            low += 1
+        while low < high:
+            after = low + 1
+            while after < high and paths[order[after]][end] == paths[order[low]][end]:
+                after += 1
+            stack.append((low, after, end, shared))
+            low = after
+    return out
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches cut so that no block spans two of them, and where their blocks begin and end.
+
+    Rows of equal ``block``, the first column, arrive one after another.
+    """
+    held = None
+    for batch in chain(batches, [None]):
+        whole = held
+        if batch is not None:
+            if not batch.num_rows:
+                continue
+            whole = pa.concat_batches([held, batch]) if held else batch
+        if whole is None:
+            return
+        block = whole.column(0).to_numpy()
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(block)) + 1, [len(block)]))
+        if batch is not None:
+            held, edges = whole.slice(edges[-2]), edges[:-1]
+        if len(edges) > 1:
+            yield whole, edges
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list begins and ends in them."""
+    at = column.offsets.to_numpy()
+    return column.flatten().to_numpy(), at - at[0]
+
+
+def _candidates(every: bool):
+    """Similar sets of each block: all between components, or the nearest earlier one of each set.
+
+    The tree holds each set from the block's key on.  A pair that shares a member before
+    the key is left to that member's block.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a: list[int] = []
-        b: list[int] = []
-        for rows in _grouped(batches):
-            trees, before = {}, []
-            for k, row in enumerate(rows):
-                members = row["members"]
-                at = members.index(row["key"])
-                before.append(set(members[:at]) if every else set())
-                if not row["main"]:
-                    probe, need = set(members[at:]), row["need"] if every else 1 + (len(members) - at) // 2
-                    found = chain.from_iterable(tree.search(probe, need) for last, tree in trees.items() if last not in before[k])
-                    found = ((shared, j) for j, shared in found if row["component"] != rows[j]["component"] and 4 * min(row["n"], rows[j]["n"]) >= 3 * max(row["n"], rows[j]["n"]) and before[k].isdisjoint(before[j]))
-                    if not every:
-                        found = sorted(islice(found, BEST_OF))[-1:]
-                    for _, j in found:
-                        a.append(row["doc_id"])
-                        b.append(rows[j]["doc_id"])
-                last = members[at - 1] if every and at else None
-                trees.setdefault(last, Tree()).add(members[at:], k)
-            if len(a) > 50_000:
-                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-                a, b = [], []
-        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        for batch, edges in _whole_blocks(batches):
+            block, ids, size, needs, component, place, main = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(7))
+            values, at = _lists(batch.column(7))
+            found: list[tuple[int, int, np.ndarray]] = []
+            for i, j in zip(edges[:-1], edges[1:]):
+                probes = np.flatnonzero(~main[i:j])
+                if j - i < 2 or not len(probes):
+                    continue
+                row = np.repeat(np.arange(j - i), np.diff(at[i : j + 1]))
+                _, code, count = np.unique(values[at[i] : at[j]], return_inverse=True, return_counts=True)
+                often = count[code] > 1
+                late = np.arange(at[i], at[j]) - at[i:j][row] >= place[i:j][row]
+                code, row, late = (np.cumsum(count > 1) - 1)[code[often]], row[often], late[often]
+                has = np.zeros((2, code.max() + 1, j - i), np.int8)
+                has[late.astype(int), code, row] = 1
+                starts = np.searchsorted(row[late], np.arange(j - i + 1))
+                path = code[late].tolist()
+                paths = [path[a:b] for a, b in zip(starts[:-1], starts[1:])]
+                need = needs[i:j] if every else 1 + (np.diff(at[i : j + 1]) - place[i:j]) // 2
+                shared = _overlaps(paths, has[1][:, probes], need[probes])
+                n, group = size[i:j], component[i:j]
+                fits = (shared > 0) & (np.arange(j - i)[:, None] < probes) & (group[:, None] != group[probes])
+                fits &= 4 * np.minimum(n[:, None], n[probes]) >= 3 * np.maximum(n[:, None], n[probes])
+                if every and fits.any():
+                    before = has[0].astype(np.float32)
+                    fits &= before.T @ before[:, probes] == 0
+                elif not every:
+                    fits &= np.arange(j - i)[:, None] == np.where(fits, shared, -1).argmax(0)
+                partners = [(i + p, ids[i:j][fits[:, k]]) for k, p in enumerate(probes) if fits[:, k].any()] if fits.any() else []
+                asked = {p for p, _ in partners}
+                found += [(block[i], ids[p], others) for p, others in partners]
+                found += [(block[i], ids[i + k], ids[:0]) for k in np.flatnonzero(fits.any(1)) if i + k not in asked]
+            if found:
+                blocks, docs, partners = zip(*found)
+                yield pa.record_batch([pa.array(blocks, pa.int64()), pa.array(docs, pa.int64()), pa.array(partners, pa.list_(pa.int64()))], ["block", "doc_id", "partners"])
 
     return search
 
 
-def _searched(rows: DataFrame, every: bool) -> DataFrame:
-    """Search blocks whose rows have ``block`` and ``main``; rows of the main component come first and need no search."""
-    rows = rows.select("block", "main", "key", "doc_id", "n", "need", "component", "members")
-    return rows.repartition("block").sortWithinPartitions("block", F.desc("main"), "doc_id").mapInArrow(_pairs(every), "a long, b long").distinct()
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a set and a partner in its block whose Jaccard similarity is 0.75 or more."""
+    for batch, edges in _whole_blocks(batches):
+        ids = batch.column(1).to_numpy()
+        asked, asked_at = _lists(batch.column(2))
+        values, at = _lists(batch.column(3))
+        pairs: list[tuple[int, int]] = []
+        for i, j in zip(edges[:-1], edges[1:]):
+            distinct, code = np.unique(values[at[i] : at[j]], return_inverse=True)
+            sets = {ids[k]: code[at[k] - at[i] : at[k + 1] - at[i]] for k in range(i, j)}
+            mark = np.zeros(len(distinct), bool)
+            for k in range(i, j):
+                own = sets[ids[k]]
+                mark[own] = True
+                for partner in asked[asked_at[k] : asked_at[k + 1]]:
+                    other = sets[partner]
+                    common = np.count_nonzero(mark[other])
+                    if 100 * common >= 75 * (len(own) + len(other) - common):
+                        pairs.append((ids[k], partner))
+                mark[own] = False
+        if pairs:
+            a, b = zip(*pairs)
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _searched(rows: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
+    """Links found in blocks; rows of the main component come first and are not compared with each other.
+
+    Candidates are confirmed on their full ``sets``, which travel once to each block that
+    needs them, not once for each pair.
+    """
+    place = (F.array_position("members", F.col("key")) - 1).alias("place")
+    rows = rows.select("block", "doc_id", "n", "need", "component", place, "main", "members")
+    found = rows.repartition("block").sortWithinPartitions("block", F.desc("main"), "doc_id")
+    found = found.mapInArrow(_candidates(every), "block long, doc_id long, partners array<long>").join(sets, "doc_id")
+    found = found.select("block", "doc_id", "partners", "members").repartition("block").sortWithinPartitions("block")
+    return found.mapInArrow(_links, "a long, b long")
 
 
 def _sides(count: Column) -> Column:
@@ -161,16 +218,16 @@ def _upto(sides: Column) -> Column:
     return F.when(sides > 0, F.sequence(F.lit(0), sides - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _some_pairs(keys: DataFrame) -> DataFrame:
-    """A pair for most sets that have a similar one: each key's first block meets all others."""
+def _some_links(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """A link for most sets that have any: each key's first block meets all others."""
     rows = keys.withColumn("sides", _sides(F.col("count"))).withColumn("side", F.pmod(F.xxhash64("doc_id", "key"), "sides").cast("int"))
     met = F.when(F.col("side") == 0, _upto(F.col("sides"))).otherwise(F.array("side"))
     rows = rows.withColumns({"block": F.explode(met), "main": F.lit(False)}).withColumn("block", F.xxhash64("key", "block"))
-    return _searched(rows, False)
+    return _searched(rows, sets, False)
 
 
-def _other_pairs(keys: DataFrame) -> DataFrame:
-    """All pairs that share a key but no component.
+def _other_links(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links between sets that share a key but no component.
 
     Sets of a key's largest component are never compared with each other; the rest
     meet them, and each other, in blocks of bounded size.
@@ -185,15 +242,7 @@ def _other_pairs(keys: DataFrame) -> DataFrame:
     with_main = with_main.otherwise(F.transform(_upto(F.col("mains")), lambda m: F.struct(F.lit(-1).alias("kind"), m.alias("one"), F.col("side").alias("two"))))
     among = F.transform(_upto(F.col("others")), lambda o: F.struct(F.lit(0).alias("kind"), F.least("side", o).alias("one"), F.greatest("side", o).alias("two")))
     blocks = F.when(F.col("main"), with_main).when(F.col("others") == 1, with_main).otherwise(F.concat(with_main, among))
-    return _searched(rows.withColumn("block", F.explode(blocks)).withColumn("block", F.xxhash64("key", "block")), True)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full sets have a Jaccard similarity of 0.75 or more."""
-    one, two = (sets.select(F.col("doc_id").alias(k), F.col("members").alias(f"m{k}")) for k in "ab")
-    common = F.size(F.array_intersect("ma", "mb"))
-    found = pairs.join(one, "a").join(two, "b").withColumn("common", common)
-    return found.filter(100 * F.col("common") >= 75 * (F.size("ma") + F.size("mb") - F.col("common"))).select("a", "b")
+    return _searched(rows.withColumn("block", F.explode(blocks)).withColumn("block", F.xxhash64("key", "block")), sets, True)
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -219,11 +268,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     keyed = ordered.withColumn("keys", F.slice("order", 1, F.size("order") - F.col("need") + 1))
     quick = F.slice(F.array_sort(F.transform("keys", lambda k: F.struct(k["key"].alias("key"), k["count"].alias("count")))), 1, QUICK_KEYS)
-    links = written(_confirmed(_some_pairs(keyed.withColumns({"component": F.col("doc_id"), "k": F.explode(quick)}).select("*", "k.*")), sets), "links")
+    links = written(_some_links(keyed.withColumns({"component": F.col("doc_id"), "k": F.explode(quick)}).select("*", "k.*"), sets), "links")
     found = components(links)
     keyed = keyed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     keyed = written(keyed, "keyed-sets")
-    more = _confirmed(written(_other_pairs(keyed.withColumn("k", F.explode("keys")).select("*", "k.*")), "pairs"), sets)
+    more = _other_links(keyed.withColumn("k", F.explode("keys")).select("*", "k.*"), sets)
     found = components(links.unionByName(more)).withColumnRenamed("id", "first")
     member = same.join(found, "first", "left").select("n", "one", "two", F.coalesce("component", "first").alias("component"))
     return sketches.join(member, ["n", "one", "two"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
