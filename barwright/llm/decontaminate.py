@@ -2,7 +2,10 @@
 
 Texts are compared on their letters and digits only, lower-cased, as UTF-8
 bytes; spacing, marks and case do not hide a copy.  A benchmark item is searched
-as a whole or, when long, as overlapping passages of ``PASSAGE`` bytes.  A region
+as a whole or, when long, as overlapping passages of ``PASSAGE`` bytes, which allows
+for edits that crowd in one place of a copy.  Passages of ``EXCERPT`` bytes also find
+documents that hold only a part of an item: whatever part has one and a half times
+that length contains one of them whole.  A region
 within ``k`` edits of a passage of length ``m`` shares at least ``m + 1 - (k+1)q``
 q-grams with it that lie within ``k`` diagonals of each other.  Shared q-grams are
 counted in overlapping diagonal bands; bands that reach this number are verified
@@ -26,6 +29,7 @@ Q = 12
 #: Edits allowed per byte of a passage.
 EDITS = 0.06
 PASSAGE = 240
+EXCERPT = 100
 #: Items with fewer letters and digits are too short to tell a copy from chance.
 SHORTEST = 50
 #: Bytes of benchmark text searched in one pass over the documents.
@@ -87,15 +91,19 @@ class Passages:
             whole, _ = normalised(raw, np.array([0]))
             if len(whole) < SHORTEST:
                 continue
-            last = max(0, len(whole) - PASSAGE)
-            for at in sorted({*range(0, last, PASSAGE // 2), last}):
-                part = whole[at : at + PASSAGE]
-                h = grams(part)
-                hashes.append(h)
-                owner.append(np.full(len(h), len(self.text)))
-                offset.append(np.arange(len(h)))
-                self.item.append(item)
-                self.text.append(part.tobytes())
+            for size in (PASSAGE, EXCERPT) if len(whole) > EXCERPT else (PASSAGE,):
+                last = max(0, len(whole) - size)
+                for at in sorted({*range(0, last, size // 2), last}):
+                    part = whole[at : at + size]
+                    h = grams(part)
+                    hashes.append(h)
+                    owner.append(np.full(len(h), len(self.text)))
+                    offset.append(np.arange(len(h)))
+                    self.item.append(item)
+                    self.text.append(part.tobytes())
+        length = np.array([len(t) for t in self.text], np.int64)
+        self.most = (EDITS * length).astype(np.int64)
+        self.need = np.maximum(1, length + 1 - Q * (self.most + 1))
         join = lambda x, kind: np.concatenate(x).astype(kind) if x else np.empty(0, kind)
         hashes = join(hashes, np.uint64)
         order = np.argsort(hashes, kind="stable")
@@ -104,34 +112,44 @@ class Passages:
         self.seen[hashes & np.uint64((1 << _BITS) - 1)] = True
 
     def find(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text number, item, position and edits of each passage found."""
+        """Text number, item, position and edits of each passage found.
+
+        A passage inside a longer one of its item that was found there is left out.
+        """
         h = grams(data)
         at = np.flatnonzero(self.seen[h & np.uint64((1 << _BITS) - 1)])
         low, high = np.searchsorted(self.hashes, h[at]), np.searchsorted(self.hashes, h[at], "right")
         hits = high - low
         at, low = np.repeat(at, hits), np.repeat(low, hits)
         k = low + np.arange(len(low)) - np.repeat(np.cumsum(hits) - hits, hits)
-        owner, diagonal = self.owner[k], at - self.offset[k]
-        order = np.lexsort((diagonal, owner))
-        owner, diagonal = owner[order], diagonal[order]
-        borders = np.flatnonzero(np.diff(owner, prepend=-1))
-        for a, b in zip(borders, [*borders[1:], len(owner)]):
-            passage = self.text[owner[a]]
-            most = int(EDITS * len(passage))
-            need = max(1, len(passage) + 1 - Q * (most + 1))
-            bands = diagonal[a:b]
-            many = np.searchsorted(bands, bands + 2 * most, "right") - np.arange(len(bands)) >= need
-            done = -1
-            for d in np.unique(bands[many]):
-                if d <= done:
-                    continue
-                text = int(np.searchsorted(starts, min(d + len(passage) // 2, len(data) - 1), "right")) - 1
-                end = starts[text + 1] if text + 1 < len(starts) else len(data)
-                begin = max(starts[text], d - most)
-                edits = edits_within(passage, data[begin : min(end, d + len(passage) + 3 * most + 1)].tobytes(), 2 * most)
-                if edits <= most:
-                    done = d + 2 * most
-                    yield text, self.item[owner[a]], int(begin - starts[text]), edits
+        owner = self.owner[k]
+        # diagonals of one passage after another on a single line, too far apart to share a band
+        apart = len(data) + 4 * PASSAGE
+        line = owner * apart + at - self.offset[k] + PASSAGE
+        order = np.argsort(line, kind="stable")
+        line, owner = line[order], owner[order]
+        many = np.searchsorted(line, line + 2 * self.most[owner], "right") - np.arange(len(line)) >= self.need[owner]
+        passed, done, found = -1, 0, {}
+        for place in np.unique(line[many]).tolist():
+            own, d = divmod(place, apart)
+            d -= PASSAGE
+            if own == passed and d <= done:
+                continue
+            passage, most = self.text[own], int(self.most[own])
+            text = int(np.searchsorted(starts, min(max(d + len(passage) // 2, 0), len(data) - 1), "right")) - 1
+            inside = found.setdefault((text, self.item[own]), [])
+            if any(a <= d + most and d + len(passage) <= b + most for a, b in inside):
+                continue
+            end = starts[text + 1] if text + 1 < len(starts) else len(data)
+            begin = max(starts[text], d - most)
+            # letters missing before the text count as edits
+            region = bytes(int(begin) - (d - most)) + data[begin : min(end, d + len(passage) + 3 * most + 1)].tobytes()
+            edits = edits_within(passage, region, 2 * most)
+            if edits <= most:
+                passed, done = own, d + 2 * most
+                if len(passage) > EXCERPT:
+                    inside.append((d - most, d + len(passage) + most))
+                yield text, self.item[own], int(begin - starts[text]), edits
 
 
 def _search(items: list[tuple[int, str]]):

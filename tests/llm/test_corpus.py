@@ -111,6 +111,16 @@ def test_benchmark_passages(spark, docs, none, texts):
     assert decontaminate.benchmark_matches(none, bench).count() == decontaminate.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_items(spark):
+    letters = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 700))
+    items = [(1, letters[:240]), (2, letters[240:600]), (3, letters[600:])]
+    parts = [letters[:220], letters[20:240], letters[45:195], letters[300:450], letters[345:500], letters[603:], letters[:60]]
+    rows = [(2 * i, p) for i, p in enumerate(parts)] + [(2 * i + 1, f"{prose(40)} {p} {prose(40)}") for i, p in enumerate(parts)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(2 * i + k, item) for i, item in enumerate([1, 1, 1, 2, 2, 3]) for k in (0, 1)}
+
+
 def test_mix_hits_targets_and_reruns_alike(docs, none, texts):
     rows = mixing.mixed(docs).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
