@@ -1,9 +1,10 @@
 """Recognise licences by their sentences.
 
 Texts are cut into sentences, and each sentence, reduced to lower-case words, is looked
-up among known licence sentences.  What a document has of them, in order, is one
-sequence of identifiers; a licence is found where the sequence of one of its rules
-occurs in it.
+up among known licence sentences.  A line break may end a sentence or only wrap it, so
+sentences are looked up whole as well as line by line.  What a document has of them, in
+order, is one sequence of identifiers for each way; a licence is found where the sequence
+of one of its rules occurs in either.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ RULES = [
     ("CC-BY-4.0", ("cc-by4-notice",)),
     ("CC0-1.0", ("cc0-notice",)),
 ]
+#: Sentences end at marks and at lines without a letter or digit.
+ENDS = r"(?<=[.:;!?])\s+|(?>\r\n|[\r\n])[^\p{L}\p{N}]*[\r\n]"
 
 
 def normalised(sentence: Column) -> Column:
@@ -58,13 +61,19 @@ def licences(docs: DataFrame, sentences: dict[str, str] | None = None, rules: li
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.map_from_entries(F.array(*(F.struct(normalised(F.lit(text)), F.lit(name)) for name, text in sentences.items())))
     shortest = min(map(len, sentences.values())) // 2
-    cut = F.posexplode(F.split("text", r"[\n\r]+|(?<=[.:;!?])\s+"))
-    found = docs.select("doc_id", cut.alias("place", "sentence")).filter(F.length("sentence") >= shortest)
-    found = found.select("doc_id", "place", F.try_element_at(known, normalised(F.col("sentence"))).alias("id")).filter("id is not null")
-    order = F.transform(F.sort_array(F.collect_list(F.struct("place", "id"))), lambda x: x["id"])
-    ids = found.groupBy("doc_id").agg(order.alias("sentences"))
-    line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    hits = F.array(*(F.when(line.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in rules))
+    look_up = lambda x: F.try_element_at(known, normalised(x))
+    found = docs.select("doc_id", F.posexplode(F.split("text", ENDS)).alias("place", "sentence")).filter(F.length("sentence") >= shortest)
+    lines = F.filter(F.split("sentence", r"[\n\r]+"), lambda x: F.length(x) >= shortest)
+    found = found.select("doc_id", "place", look_up(F.col("sentence")).alias("whole"), F.array_compact(F.transform(lines, look_up)).alias("lines"))
+    found = found.filter("whole is not null or size(lines) > 0")
+    ids = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "whole", "lines"))).alias("found"))
+    whole = lambda x: F.array(x["whole"])
+    joined = lambda pick: F.array_join(F.flatten(F.transform("found", pick)), " ")
+    by_sentence = joined(lambda x: F.when(x["whole"].isNull(), x["lines"]).otherwise(whole(x)))
+    by_line = joined(lambda x: x["lines"])
+    both = F.flatten(F.transform("found", lambda x: F.when(x["whole"].isNull() | (x["lines"] == whole(x)), x["lines"]).otherwise(F.concat(whole(x), x["lines"]))))
+    ids = ids.select("doc_id", both.alias("sentences"), F.concat(F.lit(" "), by_sentence, F.lit(" | "), by_line, F.lit(" ")).alias("sequences"))
+    hits = F.array(*(F.when(F.col("sequences").contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in rules))
     return ids.select("doc_id", F.explode(F.array_distinct(F.array_compact(hits))).alias("licence"), "sentences")
 
 

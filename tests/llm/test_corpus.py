@@ -178,6 +178,38 @@ def test_licences(spark, none):
     assert licences.licences(none).count() == 0
 
 
+def test_wrapped_licences(spark):
+    """Made-up files that carry the usual notices, hard-wrapped."""
+    mit = """MIT License
+
+Copyright (c) 2020 Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+    apache = 'Licensed under the Apache License, Version 2.0\n(the "License"); see there'
+    comment = "/*\n" + "".join(f" * {line}\n" for line in mit.splitlines()) + " */"
+    texts = [mit, gpl, comment, mit.replace("\n", "\r\n"), apache, f"Some words\nReleased under the MIT License\nmore words\n\n{gpl}"]
+    found = licences.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    mits, gpls = ["mit-grant", "mit-condition"], ["gpl-free", "gpl3-terms"]
+    assert sorted((r["doc_id"], r["licence"], r["sentences"]) for r in found) == [
+        (0, "MIT", mits), (1, "GPL-3.0-or-later", gpls), (2, "MIT", mits), (3, "MIT", mits), (4, "Apache-2.0", ["apache-header", "apache-notice"]),
+        (5, "GPL-3.0-or-later", ["mit-notice", *gpls]), (5, "MIT", ["mit-notice", *gpls]),
+    ]
+
+
 def test_languages(spark, none):
     samples = {"ab": b"abab baba abba baab " * 9, "xy": b"xyxy yxyx xyyx yxxy " * 9}
     frame = spark.createDataFrame([(1, "ABBA baba"), (2, "xyyx yxxy xy" * 99), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
