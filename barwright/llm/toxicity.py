@@ -32,6 +32,7 @@ STEMS = (5, 6, 7)
 WINDOW = 12
 #: Words shorter than this are never taken for misspelled terms.
 SHORTEST_MISSPELLED = 5
+#: Texts with this score or more count as toxic.
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+|[\"“”«»]")
@@ -184,6 +185,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without the rows that are more likely toxic than not."""
+    """``docs`` without the rows that ``document_toxicity`` predicts to be toxic."""
     score = _trained(spark, read(spark, data_dir, "documents"), data_dir)
-    return docs.filter(score(F.col("text")) < 0.5)
+    return docs.filter(score(F.col("text")) < THRESHOLD)

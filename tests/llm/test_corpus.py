@@ -233,3 +233,11 @@ def test_toxicity_on_held_out_texts(spark):
     tested = frame.filter("doc_id >= 180").select("toxic", score("text").alias("score")).collect()
     assert np.mean([(r["score"] >= 0.3) == r["toxic"] for r in tested]) > 0.95
     assert frame.limit(2).select(toxicity.toxicity_scorer(frame.limit(0))("text")).first()[0] == 0.0
+
+
+def test_rejected_texts_leave_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_trained", lambda *_: lambda text: text.cast("double"))
+    monkeypatch.setattr(toxicity, "read", lambda *_: scores)
+    scores = spark.createDataFrame([(1, "0.1"), (2, "0.29"), (3, "0.3"), (4, "0.45"), (5, "0.9")], "doc_id long, text string")
+    kept = {r["doc_id"] for r in toxicity.without_toxic(spark, scores, "").collect()}
+    assert kept == {r["doc_id"] for r in toxicity.document_toxicity(spark, "").collect() if not r["predicted"]} == {1, 2}
