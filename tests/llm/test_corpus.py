@@ -210,6 +210,40 @@ the Free Software Foundation, either version 3 of the License, or
     ]
 
 
+def test_common_licences(spark):
+    """Made-up files with the usual notices of other licences."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """3. Neither the name of Nobody Limited nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific prior
+   written permission.
+"""
+    end = """
+THIS SOFTWARE IS PROVIDED BY NOBODY ``AS IS'' AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+"""
+    free = "{} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} as\npublished by the Free Software Foundation{} either version {} of\nthe License, or (at your option) any later version."
+    texts = {
+        bsd + end: "BSD-2-Clause", bsd + names + end: "BSD-3-Clause",
+        free.format("This program", "General Public License", ";", "2"): "GPL-2.0-or-later",
+        free.format("This library", "Lesser General Public License", ";", "2.1"): "LGPL-2.1-or-later",
+        free.format("Some tool", "Affero General Public License", ",", "3"): "AGPL-3.0-or-later",
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    }
+    found = licences.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == list(enumerate(texts.values()))
+
+
 def test_languages(spark, none):
     samples = {"ab": b"abab baba abba baab " * 9, "xy": b"xyxy yxyx xyyx yxxy " * 9}
     frame = spark.createDataFrame([(1, "ABBA baba"), (2, "xyyx yxxy xy" * 99), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
