@@ -24,14 +24,9 @@ def trailing_bars(candles: DataFrame, n: int = config.TRAILING_BARS) -> DataFram
     return candles.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= n).drop("_k")
 
 
-def with_features(candles: DataFrame, labels: bool = True) -> DataFrame:
-    """All indicator, regime and (optionally) label columns for every candle.
-
-    Every layer is a window on the same symbol partitioning, so the candles are
-    shuffled once; the exponential averages (block-ordered windows) come last so
-    the other layers share one (symbol, ts) sort.
-    """
-    df = ind.with_row_number(candles)
+def bounded_features(df: DataFrame) -> DataFrame:
+    """The indicators and regimes that look back over a fixed number of candles, at most 199."""
+    df = ind.with_row_number(df)
     for step in (
         ind.add_sma,
         ind.add_bollinger,
@@ -41,7 +36,6 @@ def with_features(candles: DataFrame, labels: bool = True) -> DataFrame:
         ind.add_volatility,
         ind.add_roc_momentum,
         ind.add_volume_ratio,
-        ind.add_obv_only,
         ind.add_price_patterns,
         ind.add_candle_shape,
         ind.add_adx,
@@ -55,6 +49,17 @@ def with_features(candles: DataFrame, labels: bool = True) -> DataFrame:
         reg.add_range_position,
     ):
         df = step(df)
+    return df
+
+
+def with_features(candles: DataFrame, labels: bool = True) -> DataFrame:
+    """All indicator, regime and (optionally) label columns for every candle.
+
+    Every layer is a window on the same symbol partitioning, so the candles are
+    shuffled once; the exponential averages (block-ordered windows) come last so
+    the other layers share one (symbol, ts) sort.
+    """
+    df = ind.add_obv_only(bounded_features(candles))
     if labels:
         df = reg.add_labels(df)
     df = ind.add_ema(df, (10, 20, 50, 100), with_obv=True)

@@ -83,3 +83,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 def data_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling code wrote itself and no longer needs."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
