@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def _finding(check: str, value: Column, severity: Column) -> Column:
     return F.when(value.isNotNull() & severity.isNotNull(), F.struct(F.lit(check).alias("check"), severity.alias("severity"), value.cast("double").alias("value")))
 
 
-def health_findings(inputs: DataFrame) -> DataFrame:
-    """Checks per account, each critical, warning or ok.
+def health_findings(inputs: DataFrame, keys: Sequence[str] = ("account",)) -> DataFrame:
+    """Checks per account, or other ``keys``, each critical, warning or ok.
 
     ``inputs`` has one row per account with metrics: ``win_rate`` (fraction),
     ``roi``, ``total_trades``, ``max_drawdown`` (0 without a log) and the 7-day
@@ -74,20 +76,20 @@ def health_findings(inputs: DataFrame) -> DataFrame:
         ),
         _finding("drawdown", dd, F.when(dd < -25, "critical").when(dd < -15, "warning").when(dd.isNotNull(), "ok")),
     )
-    found = inputs.select("account", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("f"))
-    return found.select("account", "f.check", "f.severity", "f.value")
+    found = inputs.select(*keys, F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("f"))
+    return found.select(*keys, "f.check", "f.severity", "f.value")
 
 
-def health_verdict(findings: DataFrame) -> DataFrame:
+def health_verdict(findings: DataFrame, keys: Sequence[str] = ("account",)) -> DataFrame:
     """stop if anything is critical, else monitor if anything warns, else continue."""
-    agg = findings.groupBy("account").agg(
+    agg = findings.groupBy(*keys).agg(
         F.count_if(F.col("severity") == "critical").alias("n_critical"),
         F.count_if(F.col("severity") == "warning").alias("n_warning"),
         F.count_if(F.col("severity") == "ok").alias("n_ok"),
     )
     verdict = F.when(F.col("n_critical") > 0, "stop").when(F.col("n_warning") > 0, "monitor").otherwise("continue")
     return agg.select(
-        "account",
+        *keys,
         verdict.alias("verdict"),
         F.col("n_critical").cast("long"),
         F.col("n_warning").cast("long"),

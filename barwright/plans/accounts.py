@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import config
-from barwright.operators import asof, risk
+from barwright.operators import asof, exits, risk
 from barwright.operators import ledger as led
 from barwright.operators import performance as perf
 from barwright.plans.market import candles_of
@@ -224,3 +224,8 @@ def metrics_export(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     path = table_path(spark, "metrics_docs", data_dir)
     sinks.write_json_documents(docs_out, path)
     return rows
+
+
+def exit_sweep(spark, data_dir, stops=exits.STOPS, targets=exits.TARGETS):
+    """When each pair of a stop loss and a take profit would have closed every bought position."""
+    return exits.exit_sweep(ledger_of(spark, data_dir), read_raw(spark, data_dir, "bot_bars"), stops, targets)

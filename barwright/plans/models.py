@@ -292,3 +292,11 @@ def signal_decision(spark, data_dir):
 def ensemble_accuracy(spark, data_dir):
     labels = reg.add_labels(candles_of(spark, data_dir))
     return ens_ops.ensemble_accuracy(ens_ops.signal_decision(members_of(spark, data_dir)), labels)
+
+
+def model_scorecard(spark, data_dir):
+    """How well each member and the vote predicted the labels of candles whose future is fully known."""
+    labels = reg.add_labels(candles_of(spark, data_dir))
+    whole = F.lead(F.lit(1), max(config.LABEL_HORIZONS)).over(series_window("symbol", "ts"))
+    labels = labels.select("symbol", "ts", "signal", whole.alias("_whole")).where(F.col("_whole").isNotNull())
+    return ens_ops.scorecard(ens_ops.predicted_labels(read_raw(spark, data_dir, "bar_scores")), labels)

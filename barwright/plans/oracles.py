@@ -855,8 +855,65 @@ SELECT account, fetched_at,
 FROM j
 """
 
+EXIT_SWEEP_SQL = _LEDGER + """
+, fills AS (
+  SELECT account, seq, ts, action, price, base_qty,
+         lead(ts) OVER (PARTITION BY account ORDER BY seq) AS next_ts,
+         CASE WHEN lead(action) OVER (PARTITION BY account ORDER BY seq) = 'SELL'
+              THEN lead(trade_pnl) OVER (PARTITION BY account ORDER BY seq) END AS actual_pnl
+  FROM l
+), bars AS (
+  SELECT DISTINCT ON (account, ts) account, ts, ts + INTERVAL 5 MINUTE AS ended, close
+  FROM bot_bars WHERE close IS NOT NULL AND NOT isnan(close)
+), settings AS (
+  SELECT stop_pct, target_pct
+  FROM (VALUES (2.5::DOUBLE), (5), (10)) s(stop_pct), (VALUES (5::DOUBLE), (10), (20)) t(target_pct)
+), watched AS (
+  SELECT f.*, b.ended, b.close, (b.close / f.price - 1) * 100 AS change
+  FROM fills f JOIN bars b ON b.account = f.account AND b.ts >= f.ts AND (f.next_ts IS NULL OR b.ended <= f.next_ts)
+  WHERE f.action = 'BUY' AND f.price > 0
+), ranked AS (
+  SELECT stop_pct, target_pct, account, seq, price, base_qty, actual_pnl, ended, close, change,
+         change <= -stop_pct OR change >= target_pct AS fires,
+         row_number() OVER (PARTITION BY stop_pct, target_pct, account, seq
+                            ORDER BY change <= -stop_pct OR change >= target_pct DESC, ended) AS place
+  FROM watched, settings
+)
+SELECT stop_pct, target_pct, account, seq,
+       CASE WHEN fires AND change < 0 THEN 'stop_loss' WHEN fires THEN 'take_profit' END AS exit_reason,
+       CASE WHEN fires THEN ended END AS exit_ts, CASE WHEN fires THEN close END AS exit_price,
+       CASE WHEN fires THEN (close - price) * base_qty END AS exit_pnl, actual_pnl
+FROM ranked WHERE place = 1
+"""
+
+MODEL_SCORECARD_SQL = TRADE_LABELS_SQL.replace("THEN -1 ELSE 0 END AS signal\nFROM votes", """THEN -1 ELSE 0 END AS signal,
+       lead(ts, 24) OVER (PARTITION BY symbol ORDER BY ts) IS NOT NULL AS whole
+FROM votes)""").replace("SELECT symbol, ts, Threshold, buy_votes, sell_votes, greatest", ", labels AS (SELECT symbol, ts, greatest").rstrip() + _also(
+    _MEMBER_ARRAYS.replace("member_scores", "bar_scores")
+) + """
+, said AS (
+  SELECT run_id, symbol, ts, member AS voter, coalesce(classes[pred + 1], 0) AS label, probs[pred + 1] AS p
+  FROM s WHERE pred IS NOT NULL
+  UNION ALL SELECT run_id, symbol, ts, 'ensemble', signal, confidence FROM sd
+), compared AS (
+  SELECT said.*, labels.signal AS actual FROM said JOIN labels USING (symbol, ts) WHERE whole
+), totals AS (
+  SELECT run_id, voter, v.label,
+         count(CASE WHEN c.label = v.label THEN 1 END) AS predicted,
+         count(CASE WHEN c.actual = v.label THEN 1 END) AS actual,
+         count(CASE WHEN c.label = v.label AND c.actual = v.label THEN 1 END) AS hits,
+         avg(CASE WHEN c.label = v.label THEN p END) AS mean_probability
+  FROM compared c, (VALUES (-1), (0), (1)) v(label) GROUP BY ALL
+)
+SELECT run_id, voter, label, predicted, actual, hits,
+       hits / nullif(predicted, 0) AS precision, hits / nullif(actual, 0) AS recall, mean_probability
+FROM totals WHERE predicted + actual > 0
+"""
+
 ORACLE_SQL = {
     "candle_ingest": CANDLE_VERSIONS_SQL,
+    "exit_sweep": EXIT_SWEEP_SQL,
+    "model_scorecard": MODEL_SCORECARD_SQL,
     "sma": MOVING_AVERAGES_SQL,
     "bollinger_bands": BOLLINGER_SQL,
     "rsi": RSI_SQL,

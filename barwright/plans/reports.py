@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import config
-from barwright.operators import health
+from barwright.operators import health, history
 from barwright.operators import performance as perf
 from barwright.session import stored, table_path, write_table
 from barwright.sources import docs
@@ -169,6 +169,13 @@ def health_report(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
     )
 
 
+def health_history(spark, data_dir, last: str = config.DEFAULT_AS_OF, days: int = 7, count: int = 13):
+    """Write and return every account's verdict at ``count`` report dates up to ``last``, ``days`` apart."""
+    dates = history.report_dates(last, days, count)
+    rows = history.health_history(read_raw(spark, data_dir, "metric_docs"), log_of(spark, data_dir), dates)
+    return write_table(rows, f"{table_path(spark, 'health', data_dir)}/history")
+
+
 REPORT_COLUMNS = [
     "account", "total_trades", "win_rate", "total_pnl", "current_capital", "roi", "avg_win", "avg_loss",
     "win_loss_ratio", "expectancy", "sharpe", "max_drawdown", "recent_roi", "recent_win_rate",

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.session import data_path, prepare
 
+_MEMBER_SCORES = (
+    "run_id BIGINT, model_version STRING, symbol STRING, ts TIMESTAMP, "
+    "member STRING, pred INT, probs ARRAY<DOUBLE>, classes ARRAY<INT>"
+)
+
 SCHEMAS = {
     "instruments": "symbol STRING, base_asset STRING, quote_asset STRING, venue STRING, "
     "price_tick DOUBLE, qty_step DOUBLE, listed_at TIMESTAMP, status STRING",
@@ -21,8 +26,9 @@ SCHEMAS = {
     "state_docs": "account BIGINT, written_at TIMESTAMP, doc STRING",
     "metric_docs": "account BIGINT, written_at TIMESTAMP, doc STRING",
     "balance_payloads": "account BIGINT, fetched_at TIMESTAMP, payload STRING",
-    "member_scores": "run_id BIGINT, model_version STRING, symbol STRING, ts TIMESTAMP, "
-    "member STRING, pred INT, probs ARRAY<DOUBLE>, classes ARRAY<INT>",
+    "member_scores": _MEMBER_SCORES,
+    "bar_scores": _MEMBER_SCORES,
+    "bot_bars": "account BIGINT, ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE",
     "signal_feed": "run_id BIGINT, symbol STRING, ts TIMESTAMP, scored_at TIMESTAMP, price DOUBLE, "
     "signal INT, decision STRING, confidence DOUBLE, volatility_ratio DOUBLE",
 }

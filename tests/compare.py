@@ -37,7 +37,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
             close = np.isclose(xv, yv, rtol=tol, atol=tol) | both_nan
             assert close.all(), f"column {c}: {np.flatnonzero(~close)[:5]} {xv[~close][:5]} vs {yv[~close][:5]}"
         else:
-            xs = [None if (isinstance(v, float) and np.isnan(v)) else v for v in x]
-            ys = [None if (isinstance(v, float) and np.isnan(v)) else v for v in y]
+            xs = [None if v is pd.NaT or (isinstance(v, float) and np.isnan(v)) else v for v in x]
+            ys = [None if v is pd.NaT or (isinstance(v, float) and np.isnan(v)) else v for v in y]
             bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if p != q and not (p is None and q is None)]
             assert not bad, f"column {c}: rows {bad[:5]} {[xs[i] for i in bad[:3]]} vs {[ys[i] for i in bad[:3]]}"

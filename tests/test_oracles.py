@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 TABLES = [
     "instruments", "tick_feed", "bar_polls", "bot_accounts", "fill_events", "log_lines",
     "member_scores", "signal_feed", "metric_docs", "state_docs", "balance_payloads",
+    "bar_scores", "bot_bars",
 ]
 KEYS = {
     "candle_ingest": ["symbol", "ts"], "tick_cleanse": ["symbol", "seq"], "tick_candles": ["symbol", "ts"],
@@ -19,7 +20,8 @@ KEYS = {
     "majority_vote": ["run_id", "symbol", "ts"], "trade_log_ingest": ["account", "seq"],
     "recent_performance": ["account", "days"], "health_findings": ["account", "check"],
     "metric_grades": ["account", "metric"], "class_distribution": ["signal"], "label_encode": ["symbol", "ts"],
-    "retrain_windows": ["cutoff", "symbol", "ts"],
+    "retrain_windows": ["cutoff", "symbol", "ts"], "exit_sweep": ["stop_pct", "target_pct", "account", "seq"],
+    "model_scorecard": ["run_id", "voter", "label"],
 }
 MODULES = (market, accounts, reports, models)
 # Means rounded to cents may differ by one cent on an exact decimal tie.
