@@ -3,11 +3,13 @@
 import tempfile
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from barwright import config
+from barwright.operators import boosting
 from barwright.operators import training as tr
 
 T0 = datetime(2024, 2, 1)
@@ -87,3 +89,28 @@ def test_fitted_ensemble_laws_and_reload(spark, sizes):
 def test_vector_helper_roundtrip(spark):
     df = spark.createDataFrame([([1.0, 2.0],)], "a ARRAY<DOUBLE>").select(array_to_vector("a").alias("v"))
     assert df.first()["v"].toArray().tolist() == [1.0, 2.0]
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_boosted_trees_learn_what_one_feature_cannot_tell(spark, classes):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 6))
+    label = (x[:, 0] * x[:, 1] > 0).astype(int) + (classes == 3) * (x[:, 2] > 0.8)
+    rows = spark.createDataFrame([(v.tolist(), int(c)) for v, c in zip(x, label)], "scaled array<double>, class int").checkpoint()
+    settings = boosting.BoostSettings(rounds=40, depth=4, learning_rate=0.3, column_sampling=0.8)
+    model = boosting.fit_boosted(rows.limit(1000).checkpoint(), classes, settings)
+    assert (model.probabilities(x[1000:]).argmax(1) == label[1000:]).mean() > 0.85
+    got = rows.select(model.column(F.col("scaled")).alias("p")).collect()
+    assert np.allclose([r["p"] for r in got], model.probabilities(x)) and np.allclose(model.probabilities(x).sum(1), 1)
+    again = boosting.BoostedTrees.of(spark.createDataFrame(model.rows(), boosting.TREES))
+    assert (again.probabilities(x) == model.probabilities(x)).all()
+
+
+def test_boosting_over_several_tasks_takes_the_same_splits(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 4))
+    rows = spark.createDataFrame([(v.tolist(), int(v[0] > 0) + int(v[1] > 1)) for v in x], "scaled array<double>, class int").checkpoint()
+    settings = boosting.BoostSettings(rounds=2, depth=2, row_sampling=1.0)
+    one, three = (boosting.fit_boosted(rows, 3, settings, task_rows=n) for n in (600, 200))
+    assert (one.features == three.features).all() and (one.thresholds == three.thresholds).all()
+    assert np.allclose(one.values, three.values)
