@@ -128,9 +128,9 @@ def score(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
     return tr.ensemble_vote(scored, ens.labels)
 
 
-def train_ensemble(spark, data_dir, as_of: str = config.DEFAULT_AS_OF):
+def train_ensemble(spark, data_dir, as_of: str = config.DEFAULT_AS_OF, settings: tr.MemberSettings = tr.SETTINGS):
     rows = training_rows(spark, data_dir)
-    path = train_and_save(spark, rows, as_of, data_dir)
+    path = train_and_save(spark, rows, as_of, data_dir, settings)
     voted = score(spark, path, rows)
     return voted.select(
         "symbol", "ts", "signal",
@@ -180,12 +180,12 @@ def _features_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_matrix(feature_rows(spark, data_dir))
 
 
-def score_signals(spark, data_dir):
+def score_signals(spark, data_dir, settings: tr.MemberSettings = tr.SETTINGS):
     """Train at the last cutoff that leaves a week of candles, then score every later candle."""
     candles = candles_of(spark, data_dir)
     cutoffs = weekly_cutoffs(candles)
     cutoff = cutoffs[-2] if len(cutoffs) > 1 else cutoffs[-1]
-    signals = signals_after(spark, data_dir, candles, cutoff, None)
+    signals = signals_after(spark, data_dir, candles, cutoff, None, settings)
     return write_table(signals, table_path(spark, "signals", data_dir))
 
 
@@ -193,7 +193,7 @@ def model_path(spark: SparkSession, data_dir: str, candles: DataFrame, cutoff: d
     """Folder of the model for a cutoff; other candles or settings get another folder."""
     version = candles.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(candles.columns)))).first()
     tag = hashlib.sha1(repr((data_dir, tuple(version), settings)).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/models/{tag}/{tr.stamp(cutoff.isoformat(sep=' '))}"
+    return f"{work_root(spark)}/ensembles/{tag}/{tr.stamp(cutoff.isoformat(sep=' '))}"
 
 
 def model_at(spark: SparkSession, data_dir: str, candles: DataFrame, cutoff: datetime, settings=tr.SETTINGS) -> str:
@@ -234,7 +234,7 @@ def scored_signals(spark: SparkSession, path: str, rows: DataFrame, context: Dat
     )
 
 
-def walk_forward_signals(spark, data_dir, parallel: int = 4):
+def walk_forward_signals(spark, data_dir, parallel: int = 4, settings: tr.MemberSettings = tr.SETTINGS):
     """Retrain at each weekly cutoff on its training rows and score the following week.
 
     The feature rows are stored once; the cutoffs' fits are independent, so up
@@ -247,13 +247,13 @@ def walk_forward_signals(spark, data_dir, parallel: int = 4):
     cutoffs = weekly_cutoffs(candles)
 
     def week(c: datetime):
-        path = model_path(spark, data_dir, candles, c)
+        path = model_path(spark, data_dir, candles, c, settings)
         if not tr.exists(spark, path):
             window = retrain_rows(candles, [c]).select("symbol", "ts")
             rows = matrix.join(window, ["symbol", "ts"])
             if rows.limit(config.MIN_TRAINING_ROWS).count() < config.MIN_TRAINING_ROWS:
                 return None
-            _, ens = fit(spark, rows)
+            _, ens = fit(spark, rows, settings)
             tr.save(spark, ens, path)
         nxt = c + timedelta(days=config.RETRAIN_DAYS)
         later = matrix.where((F.col("ts") >= F.lit(c)) & (F.col("ts") < F.lit(nxt)))

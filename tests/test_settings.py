@@ -7,7 +7,8 @@ import tempfile
 from dataclasses import replace
 
 from barwright.operators import risk
-from barwright.plans import accounts, models, reports
+from barwright.operators.ledger import last_row
+from barwright.plans import accounts, market, models, reports
 from barwright.sources import sinks
 
 
@@ -44,19 +45,26 @@ from pyspark.sql import SparkSession
 from barwright.streaming import jobs
 spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
-path = jobs.run_stream_bar_revisions(spark, sys.argv[2])
-print("ROWS", spark.read.parquet(path).count(), path)
+jobs.run_stream_bar_revisions(spark, sys.argv[2]).rows().write.parquet(sys.argv[3] + "/bars")
+jobs.run_stream_account_state(spark, sys.argv[2])[0].rows().write.parquet(sys.argv[3] + "/accounts")
 """
 
 
-def test_stream_goes_on_in_another_process(spark, data_root):
+def test_streams_go_on_in_another_process(spark, data_root):
+    odd = os.path.join(data_root, "odd")
     work, landed = tempfile.mkdtemp(prefix="work-"), tempfile.mkdtemp(prefix="landed-")
-    polls = spark.read.parquet(os.path.join(data_root, "odd", "bar_polls.parquet"))
-    results = []
+    spark.read.parquet(f"{odd}/bot_accounts.parquet").write.parquet(f"{landed}/bot_accounts.parquet")
+    rows = []
     for part in (0, 1):
-        polls.where(f"poll_id % 2 = {part}").write.parquet(f"{landed}/bar_polls-{part}.parquet")
+        out = tempfile.mkdtemp(prefix="out-")
+        for name, key in (("bar_polls", "poll_id"), ("fill_events", "seq")):
+            spark.read.parquet(f"{odd}/{name}.parquet").where(f"{key} % 2 = {part}").write.parquet(f"{landed}/{name}-{part}.parquet")
         env = os.environ | {"TZ": "America/New_York" if part else "UTC"}
-        done = subprocess.run([sys.executable, "-c", STREAM, work, landed], capture_output=True, text=True, env=env, cwd=os.getcwd())
-        results.append(next(x for x in done.stdout.splitlines() if x.startswith("ROWS")).split())
-    assert results[0][2] == results[1][2]
-    assert int(results[1][1]) > int(results[0][1]) > 0
+        subprocess.run([sys.executable, "-c", STREAM, work, landed, out], check=True, env=env, cwd=os.getcwd())
+        rows.append([spark.read.parquet(f"{out}/{name}") for name in ("bars", "accounts")])
+    assert 0 < rows[0][0].count() < rows[1][0].count()
+    bars = market.candle_ingest(spark, odd)
+    assert bars.exceptAll(rows[1][0].select(*bars.columns)).isEmpty() and rows[1][0].count() == bars.count()
+    columns = ["account", "seq", "total_trades", "winning_trades", "losing_trades", "daily_trades"]
+    last = last_row(accounts.ledger_of(spark, odd), columns[1:])
+    assert last.exceptAll(rows[1][1].select(*columns)).isEmpty() and rows[1][1].count() == last.count()
