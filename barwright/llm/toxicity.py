@@ -35,7 +35,22 @@ SHORTEST_MISSPELLED = 5
 #: Texts with this score or more count as toxic.
 THRESHOLD = 0.3
 
-_WORD = re.compile(r"[^\W\d_]+|[\"“”«»]")
+_WORD = re.compile(r"[^\W\d_]+|[“”«»]")
+#: A straight mark that opens a quotation; the others close one.
+_OPENS = re.compile(r'(?<![\w"])"(?=\w)')
+
+
+def quotations(words: list[str]) -> tuple[list[int], list[int]]:
+    """Where quotations begin and end; a mark without a partner quotes nothing."""
+    begins, ends, begin = [], [], None
+    for k, word in enumerate(words):
+        if word in "“«":
+            begin = k
+        elif word in "”»" and begin is not None:
+            begins.append(begin)
+            ends.append(k)
+            begin = None
+    return begins, ends
 
 
 class Lexicon:
@@ -83,7 +98,7 @@ class Lexicon:
 
     def features(self, text: str | None) -> list[float]:
         """What the model sees of one text: weighed hits, their share, the densest window, misspelled and quoted hits."""
-        words = _WORD.findall((text or "").lower())
+        words = _WORD.findall(_OPENS.sub("“", (text or "").lower()).replace('"', "”"))
         known = self.known
         if len(known) > 500_000:
             known.clear()
@@ -96,8 +111,8 @@ class Lexicon:
             weight = np.array([h[1] for h in hits])
             total = np.concatenate(([0.0], np.cumsum(weight)))
             near = total[np.searchsorted(at, at + WINDOW, "right")] - total[np.searchsorted(at, at - WINDOW)]
-            marks = np.array([i for i, w in enumerate(words) if w in '"“”«»'])
-            inside = np.searchsorted(marks, at) % 2 == 1
+            begins, ends = quotations(words)
+            inside = np.searchsorted(begins, at) > np.searchsorted(ends, at)
             fuzzy = np.array([h[2] for h in hits])
             plain, misspelled = weight[~fuzzy & ~inside].sum(), weight[fuzzy & ~inside].sum()
             quoted, densest = weight[inside].sum(), near[~inside].max(initial=0.0)
@@ -148,12 +163,13 @@ def _measured(terms: dict[str, float]):
 
 
 def toxicity_scorer(labelled: DataFrame):
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``) a function from a text column to its score.
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``), at most ``TRAINING_TEXTS`` rows, a function from a text column to its score.
 
     Rows with a null label are left out.  Without both labels, or without any
     telling term, every text gets the share of toxic rows, or 0 without rows.
     """
-    rows = written(labelled.filter("toxic is not null").select("doc_id", "text", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).repartition(labelled.sparkSession.sparkContext.defaultParallelism), "labelled")
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    rows = written(labelled.filter("toxic is not null").select("doc_id", "text", "toxic").repartition(tasks), "labelled")
     terms = learn_lexicon(rows)
     if not terms:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
@@ -169,8 +185,10 @@ def held_out() -> Column:
 
 
 def _trained(spark: SparkSession, docs: DataFrame, data_dir: str):
-    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity_scorer(docs.select("doc_id", "text").filter(~held_out()).join(labels, "doc_id"))
+    """Learn from a fixed number of labelled documents; only their ids are drawn and sent to the texts."""
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic").filter(F.col("toxic").isNotNull() & ~held_out())
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    return toxicity_scorer(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

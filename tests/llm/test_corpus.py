@@ -252,6 +252,14 @@ def test_languages(spark, none):
     assert language.identified(none, samples).count() == 0 and language.language_samples(none.withColumn("lang", none.n)) == {}
 
 
+def test_a_stray_mark_quotes_nothing():
+    lexicon = toxicity.Lexicon({"clodhead": 3.0})
+    plain = lambda text: lexicon.features(text)[0] > 0
+    assert plain('a 12" plate, you clodhead') and plain('"hello there, you clodhead') and plain("« a » clodhead")
+    assert plain('a 12" plate and "fine" words, you clodhead')
+    assert not plain('they said "you clodhead" to me') and not plain("they said “you clodhead, go” to me")
+
+
 def test_lexicon_finds_misspellings_and_tells_quotes():
     lexicon = toxicity.Lexicon({"villain": 2.0, "scound*": 1.0})
     assert [lexicon.weigh(w) for w in ("villain", "vilain", "villaim", "scoundrels", "villa", "plain")] == [(2.0, False), (2.0, True), (2.0, True), (1.0, False), (0.0, False), (0.0, False)]
