@@ -154,16 +154,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     often = found.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     per_text = found.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
     around = texts.select("doc_id", "text").join(per_text, "doc_id").mapInArrow(_surroundings, "key long, doc_id long, place long, around binary")
-    around = written(around, "surroundings")
+    around = written(around.withColumn("sum", F.unhex(F.sha2("around", 256))), "surroundings")
     start = F.shiftright("place", 16)
     span = ("doc_id", start.alias("start"), (start + F.octet_length("around")).alias("end"))
-    equal = around.groupBy("key", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    equal = written(equal, "different-surroundings")
-    copies = around.select("key", F.xxhash64("around").alias("h"), F.sha2("around", 256).alias("sum"), *span)
-    firsts = equal.select("key", F.sha2("around", 256).alias("sum"), F.col("first.doc_id").alias("first_id"), F.shiftright("first.place", 16).alias("first_start"))
-    copies = copies.join(firsts, ["key", "sum"]).filter("doc_id != first_id or start != first_start").select("doc_id", "start", "end")
+    equal = written(around.groupBy("key", "sum").agg(F.min(F.struct("doc_id", "place")).alias("first")), "different-surroundings")
+    firsts = equal.select("key", "sum", F.col("first.doc_id").alias("first_id"), F.shiftright("first.place", 16).alias("first_start"))
+    copies = around.select("key", "sum", *span).join(firsts, ["key", "sum"]).filter("doc_id != first_id or start != first_start").select("doc_id", "start", "end")
+    # only anchors with unlike surroundings need the bytes again
     counts = equal.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    left = written(equal.join(counts, "key").select("key", "n", "first.doc_id", "first.place", "around"), "unlike-surroundings")
+    unlike = equal.join(counts, "key").select("key", "n", "first.doc_id", "first.place")
+    left = written(around.drop("sum").join(unlike, ["key", "doc_id", "place"]).select("key", "n", "doc_id", "place", "around"), "unlike-surroundings")
     blocks = left.filter(F.col("n") <= CROWDED).drop("n").repartition("key").sortWithinPartitions("key")
     spans = blocks.mapInArrow(_sorted_blocks, "doc_id long, start long, end long")
     return copies.unionByName(spans).unionByName(_by_string(left.filter(F.col("n") > CROWDED)))
@@ -193,16 +193,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every text once repeated passages are removed.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept_sha256`` of the bytes that stay.  A null text is empty.  ``doc_id`` must be
-    unique; other columns are ignored and an empty table gives no rows.
+    ``kept_sha256`` of the bytes that stay.  A null text is empty.  A repeated row is
+    returned as often as it comes and removes nothing from itself; different texts must not
+    share a ``doc_id``.  Other columns are ignored and an empty table gives no rows.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sums = written(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sum")), "checksums")
     firsts = written(sums.groupBy("sum").agg(F.min("doc_id").alias("first")), "first-texts")
     long = texts.filter(F.octet_length("text") >= LENGTH).join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # texts move only where some rows are repeated
+    if not sums.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        long = long.dropDuplicates(["doc_id"])
     spans = repeated_spans(long).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, kept_sha256 string")
-    known = sums.join(firsts, "sum").join(cut, "doc_id", "left")
+    known = sums.join(firsts, "sum").join(cut.dropDuplicates(["doc_id"]), "doc_id", "left")
     copy = (F.col("doc_id") != F.col("first")) & (F.col("n_bytes") >= LENGTH)
     pick = lambda if_copy, name, other: F.when(copy, if_copy).otherwise(F.coalesce(name, other)).alias(name)
     return known.select(

@@ -283,3 +283,10 @@ def test_rejected_texts_leave_the_corpus(spark, monkeypatch):
     scores = spark.createDataFrame([(1, "0.1"), (2, "0.29"), (3, "0.3"), (4, "0.45"), (5, "0.9")], "doc_id long, text string")
     kept = {r["doc_id"] for r in toxicity.without_toxic(spark, scores, "").collect()}
     assert kept == {r["doc_id"] for r in toxicity.document_toxicity(spark, "").collect() if not r["predicted"]} == {1, 2}
+
+
+def test_repeated_rows_are_one_text_to_passage_removal(spark):
+    one, shared = prose(60), prose(40)
+    rows = [(1, f"{one} {shared}"), (1, f"{one} {shared}"), (2, f"{shared} {prose(50)}")]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"] > 0) for r in got) == [(1, False), (1, False), (2, True)]
