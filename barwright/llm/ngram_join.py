@@ -32,7 +32,7 @@ SKETCH = 72
 #: Standard deviations below the mean that the overlap of linked sketches may lie.
 DEVIATIONS = 6.0
 #: Most rows of a block side; larger groups are cut and compared side by side.
-SIDE = 256
+SIDE = 512
 #: Keys of each set used to find most components before the full search.
 QUICK_KEYS = 4
 
