@@ -154,7 +154,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     often = found.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     per_text = found.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
     around = texts.select("doc_id", "text").join(per_text, "doc_id").mapInArrow(_surroundings, "key long, doc_id long, place long, around binary")
-    around = written(around.withColumn("sum", F.unhex(F.sha2("around", 256))), "surroundings")
+    stored = written(around, "surroundings")
+    # checksums do not compress: 128 bits tell surroundings apart and are computed again, not stored
+    around = stored.withColumn("sum", F.substring(F.unhex(F.sha2("around", 256)), 1, 16))
     start = F.shiftright("place", 16)
     span = ("doc_id", start.alias("start"), (start + F.octet_length("around")).alias("end"))
     equal = written(around.groupBy("key", "sum").agg(F.min(F.struct("doc_id", "place")).alias("first")), "different-surroundings")
@@ -163,7 +165,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     # only anchors with unlike surroundings need the bytes again
     counts = equal.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     unlike = equal.join(counts, "key").select("key", "n", "first.doc_id", "first.place")
-    left = written(around.drop("sum").join(unlike, ["key", "doc_id", "place"]).select("key", "n", "doc_id", "place", "around"), "unlike-surroundings")
+    left = written(stored.join(unlike, ["key", "doc_id", "place"]).select("key", "n", "doc_id", "place", "around"), "unlike-surroundings")
     blocks = left.filter(F.col("n") <= CROWDED).drop("n").repartition("key").sortWithinPartitions("key")
     spans = blocks.mapInArrow(_sorted_blocks, "doc_id long, start long, end long")
     return copies.unionByName(spans).unionByName(_by_string(left.filter(F.col("n") > CROWDED)))
