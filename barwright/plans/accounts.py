@@ -160,7 +160,7 @@ def screen_orders(signals: DataFrame, fill_events: DataFrame, accounts: DataFram
 
     Refused rows stay, with their gate reason; nothing is executed.
     """
-    ledger = stored(led.build_ledger(led.kept_fills(led.classify_fills(fill_events)), accounts))
+    ledger = stored(led.build_ledger(stored(led.kept_fills(led.classify_fills(fill_events))), accounts))
     x = risk.add_order_intents(asof.signal_context(signals, accounts, ledger))
     orders = x.select(
         *CTX_KEYS,
