@@ -1,7 +1,7 @@
 """Find benchmark passages inside documents by the q-gram lemma.
 
 Texts are compared on their letters and digits only, lower-cased, as UTF-8
-bytes; spacing, marks and case do not hide a copy.  A benchmark item is searched
+bytes; spacing, marks and case of any script do not hide a copy.  A benchmark item is searched
 as a whole or, when long, as overlapping passages of ``PASSAGE`` bytes, which allows
 for edits that crowd in one place of a copy.  Passages of ``EXCERPT`` bytes also find
 documents that hold only a part of an item: whatever part has one and a half times
@@ -10,6 +10,10 @@ within ``k`` edits of a passage of length ``m`` shares at least ``m + 1 - (k+1)q
 q-grams with it that lie within ``k`` diagonals of each other.  Shared q-grams are
 counted in overlapping diagonal bands; bands that reach this number are verified
 by an alignment that stays within ``k`` of their diagonal.
+
+Items shorter than ``EDITED`` allow no edits and must begin and end with a word of the
+document.  Those shorter than ``INSIDE`` are everyday phrases, which count only where
+they are the whole document.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.shingles import pieces
@@ -30,8 +34,8 @@ Q = 12
 EDITS = 0.06
 PASSAGE = 240
 EXCERPT = 100
-#: Items with fewer letters and digits are too short to tell a copy from chance.
-SHORTEST = 50
+#: Bytes from which an item may be edited, and from which it is searched inside documents.
+EDITED, INSIDE = 50, 24
 #: Bytes of benchmark text searched in one pass over the documents.
 BLOCK = 4 << 20
 FOUND = "doc_id long, item_id long, start long, edits int"
@@ -43,12 +47,20 @@ _KEEP = np.zeros(256, bool)
 _KEEP[48:58] = _KEEP[97:123] = _KEEP[128:] = True
 
 
-def normalised(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letters and digits of UTF-8 texts in lower case, and where each text starts in them."""
+def unmarked(text: Column) -> Column:
+    """``text`` in lower case, with a space for all marks, symbols and spaces outside ASCII."""
+    return F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{N}\p{M}]+", " ")
+
+
+def normalised(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letters and digits of UTF-8 texts in lower case, where each text starts in them, and which begin a word."""
     low = _LOWER[data]
     keep = _KEEP[low]
     before = np.concatenate(([0], np.cumsum(keep)))
-    return low[keep], before[starts]
+    begins = np.diff(np.flatnonzero(keep), prepend=-2) > 1
+    texts = before[starts]
+    begins[texts[texts < len(begins)]] = True
+    return low[keep], texts, begins
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -86,10 +98,12 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.item, self.text, hashes, owner, offset = [], [], [], [], []
+        self.phrases: dict[bytes, list[int]] = {}
         for item, text in items:
             raw = np.frombuffer((text or "").encode(), np.uint8)
-            whole, _ = normalised(raw, np.array([0]))
-            if len(whole) < SHORTEST:
+            whole = normalised(raw, np.array([0]))[0]
+            if len(whole) < INSIDE:
+                self.phrases.setdefault(whole.tobytes(), []).append(item)
                 continue
             for size in (PASSAGE, EXCERPT) if len(whole) > EXCERPT else (PASSAGE,):
                 last = max(0, len(whole) - size)
@@ -102,7 +116,7 @@ class Passages:
                     self.item.append(item)
                     self.text.append(part.tobytes())
         length = np.array([len(t) for t in self.text], np.int64)
-        self.most = (EDITS * length).astype(np.int64)
+        self.most = np.where(length < EDITED, 0, EDITS * length).astype(np.int64)
         self.need = np.maximum(1, length + 1 - Q * (self.most + 1))
         join = lambda x, kind: np.concatenate(x).astype(kind) if x else np.empty(0, kind)
         hashes = join(hashes, np.uint64)
@@ -111,11 +125,16 @@ class Passages:
         self.seen = np.zeros(1 << _BITS, bool)
         self.seen[hashes & np.uint64((1 << _BITS) - 1)] = True
 
-    def find(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def find(self, data: np.ndarray, starts: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text number, item, position and edits of each passage found.
 
-        A passage inside a longer one of its item that was found there is left out.
+        ``begins`` tells which bytes begin a word.  A passage inside a longer one of its
+        item that was found there is left out.
         """
+        sizes = np.diff(np.append(starts, len(data)))
+        for text in np.flatnonzero((sizes > 0) & (sizes < INSIDE)).tolist():
+            for item in self.phrases.get(data[starts[text] : starts[text] + sizes[text]].tobytes(), ()):
+                yield text, item, 0, 0
         h = grams(data)
         at = np.flatnonzero(self.seen[h & np.uint64((1 << _BITS) - 1)])
         low, high = np.searchsorted(self.hashes, h[at]), np.searchsorted(self.hashes, h[at], "right")
@@ -142,6 +161,9 @@ class Passages:
                 continue
             end = starts[text + 1] if text + 1 < len(starts) else len(data)
             begin = max(starts[text], d - most)
+            stop = begin + len(passage)
+            if len(passage) < EDITED and not (begins[begin] and (stop >= end or begins[stop])):
+                continue
             # letters missing before the text count as edits
             region = bytes(int(begin) - (d - most)) + data[begin : min(end, d + len(passage) + 3 * most + 1)].tobytes()
             edits = edits_within(passage, region, 2 * most)
@@ -158,8 +180,7 @@ def _search(items: list[tuple[int, str]]):
         for batch in batches:
             ids, found = batch.column(0).to_pylist(), []
             for first, data, starts in pieces(batch.column(1)):
-                data, starts = normalised(data, starts)
-                found += [(ids[first + text], *rest) for text, *rest in passages.find(data, starts)]
+                found += [(ids[first + text], *rest) for text, *rest in passages.find(*normalised(data, starts))]
             columns = list(zip(*found)) or [[]] * 4
             yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int32())], ["doc_id", "item_id", "start", "edits"])
 
@@ -171,13 +192,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` counts letters and digits before the place searched.  The benchmark
     is read in blocks of at most ``BLOCK`` bytes, each a pass over the documents,
-    so what a task holds is bounded.  Null and short texts match nothing; an
-    empty benchmark gives no rows.
+    so what a task holds is bounded.  Null texts, and texts and items without a
+    letter or digit, match nothing; repeated documents and items are found as often
+    as they come; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), unmarked(F.col("text")).alias("text"))
     found, block, held = spark.createDataFrame([], FOUND), [], 0
-    for row in benchmark.select("item_id", "text").filter("text is not null").toLocalIterator():
+    for row in benchmark.select("item_id", unmarked(F.col("text")).alias("text")).filter("text is not null").toLocalIterator():
         block.append((row[0], row[1]))
         held += len(row[1])
         if held >= BLOCK:
@@ -194,6 +216,9 @@ def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     found = benchmark_matches(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
