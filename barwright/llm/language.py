@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from barwright.llm.shingles import pieces
 from barwright.llm.tables import read
 
-#: Labelled texts sampled per language, by a hash of their id, and bytes taken of each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 60, 400
+#: Labelled texts sampled per language, by a hash of their id, and characters taken of all of them together.
+SAMPLE_TEXTS, SAMPLE_LENGTH = 60, 24_000
 #: Bytes of a lane.
 LANE = 256
 
@@ -114,13 +114,22 @@ def _identified(samples: dict[str, bytes]):
 
 
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
-    """A bounded sample of text for each language of ``labelled`` (``doc_id``, ``text``, ``lang``)."""
+    """A bounded sample of text for each language of ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    Each sampled text gives a stretch from a hashed place, so that openings which many
+    texts share do not stand for the language.  A language with fewer texts takes longer
+    stretches of them.
+    """
     rank = F.struct(F.xxhash64("doc_id"), "doc_id")
-    rows = labelled.filter("lang is not null and length(text) > 0").select("lang", rank.alias("rank"), F.substring("text", 1, SAMPLE_BYTES).alias("part"))
+    rows = labelled.filter("lang is not null and length(text) > 0").select("lang", "text", rank.alias("rank"))
     # few rows per language pass the hash bound of their group, which is set from its count
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.col("rank")["col1"], F.lit(1 << 30)) < F.least(F.lit(1.0), 3 * SAMPLE_TEXTS / F.col("n")) * (1 << 30)
-    few = rows.join(counts, "lang").filter(share).groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("rank", "part"))), 1, SAMPLE_TEXTS).alias("parts"))
+    length = F.ceil(SAMPLE_LENGTH / F.least(F.lit(SAMPLE_TEXTS), "n")).cast("int")
+    place = 1 + F.pmod(F.xxhash64("rank", F.lit(1)), F.greatest(F.lit(1), F.length("text") - length + 1)).cast("int")
+    # one row per language travels to the texts, far less than the samples returned
+    rows = rows.join(F.broadcast(counts), "lang").filter(share).select("lang", "rank", F.col("text").substr(place, length).alias("part"))
+    few = rows.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("rank", "part"))), 1, SAMPLE_TEXTS).alias("parts"))
     return {r["lang"]: "\n".join(p["part"] for p in r["parts"]).encode() for r in few.collect()}
 
 
@@ -128,7 +137,8 @@ def identified(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1, the lead over the next language) of ``docs``.
 
     Null texts and texts without a letter are ``und`` with score 0, and so is every
-    text when there are no samples.
+    text when there are no samples.  Languages that need equally few phrases are settled
+    by the order of their names.  Each row is judged alone, repeated ones alike.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not samples:
