@@ -1,8 +1,8 @@
 """Judge page addresses by rules and by the reputation of their hosts.
 
 Rules name a host, with all its subdomains, and a path prefix; the longest that
-fits decides.  Their verdicts are also the labelled outcomes from which every other
-page is judged: the share of bad pages of a host is shrunk through beta-binomial
+fits decides.  Verdicts on whole hosts are also the labelled outcomes from which every
+other page is judged (a rule for one path says nothing about a host's other pages): the share of bad pages of a host is shrunk through beta-binomial
 priors, host to registered domain to suffix to all pages, with the strength of each
 prior estimated from the spread between the groups.  A page is blocked when even the
 lower bound of its host's share is above one half.
@@ -19,6 +19,8 @@ from barwright.llm.tables import read, written
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Standard deviations between the expected share and its lower bound.
 BOUND = 1.28
+#: Labels that belong to the suffix when they stand before a country's, as in ``co.uk``.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "ne", "net", "or", "org")
 _LEVELS = ("suffix", "domain", "host")
 
 
@@ -52,20 +54,23 @@ def _strength(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / max(alike, 1e-3) - 1))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, second_level: tuple[str, ...] = SECOND_LEVEL) -> DataFrame:
     """Expected share of bad pages of each host, with its lower bound.
 
     ``outcomes`` has ``host``, ``n`` and ``bad`` (both may be 0).  Returns ``host``,
-    ``share`` and ``bound``.  Without any outcome the share is one half.
+    ``share`` and ``bound``.  Without any outcome the share is one half.  Where a suffix
+    has none, the mean over the other suffixes counts, with a good and a bad one added:
+    a single suffix known to be bad does not condemn the rest.
     """
     labels = F.split("host", r"\.")
-    short = (F.length(F.try_element_at(labels, F.lit(-1))) == 2) & (F.length(F.try_element_at(labels, F.lit(-2))) <= 3)
+    short = (F.length(F.try_element_at(labels, F.lit(-1))) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*second_level)
     own = F.when(short, 2).otherwise(1)
     size = F.size(labels)
     last = lambda k: F.array_join(F.slice(labels, F.greatest(F.lit(1), size - k + 1), k), ".")
     hosts = written(outcomes.withColumns({"suffix": last(own), "domain": last(own + 1)}), "hosts")
-    whole = hosts.agg(F.sum("bad"), F.sum("n")).first()
-    prior = hosts.withColumn("share", F.lit(((whole[0] or 0) + 0.5) / ((whole[1] or 0) + 1.0)))
+    suffixes = hosts.groupBy("suffix").agg((F.sum("bad") / F.nullif(F.sum("n"), F.lit(0))).alias("share"))
+    whole = suffixes.agg(F.sum("share"), F.count("share")).first()
+    prior = hosts.withColumn("share", F.lit(((whole[0] or 0.0) + 1) / (whole[1] + 2)))
     for level in _LEVELS:
         groups = hosts.groupBy(level).agg(F.sum("n").alias("level_n"), F.sum("bad").alias("level_bad"))
         seen = groups.filter("level_n > 0").select(F.col("level_n").alias("n"), F.col("level_bad").alias("bad"))
@@ -87,7 +92,8 @@ def judged(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     named = pages.select("page_id", host.alias("host"), path.alias("path"))
     named = named.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"])
-    outcomes = named.groupBy("host").agg(F.count("rule").alias("n"), F.count_if(blocked).alias("bad"))
+    outcome = F.col("rule").isin([r for r in rules if r.endswith("/") and r.count("/") == 1])
+    outcomes = named.groupBy("host").agg(F.count_if(outcome).alias("n"), F.count_if(outcome & blocked).alias("bad"))
     known = named.join(host_reputation(outcomes), "host")
     by_rule = F.when(blocked, "block").when(F.col("rule").isNotNull(), "allow")
     verdict = F.coalesce(by_rule, F.when(F.col("bound") > 0.5, "block").otherwise("allow"))
