@@ -134,9 +134,10 @@ def repeated_by_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """``docs`` with each row as often as the mix takes it.
 
     Rows that share a ``doc_id`` are matched with their copy numbers in order of size.
+    Columns may have any name; an empty table stays empty.
     """
     order = Window.partitionBy("doc_id").orderBy("size")
     copies = mixed(docs).select("doc_id", F.row_number().over(order).alias("turn"), "copies")
-    counted = docs.withColumn("size", words()).withColumn("turn", F.row_number().over(order))
+    counted = docs.select("doc_id", words().alias("size"), F.struct("*").alias("row")).withColumn("turn", F.row_number().over(order))
     held = counted.join(copies.filter("copies > 0"), ["doc_id", "turn"])
-    return held.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return held.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -72,7 +72,8 @@ def layout(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int
 def sharded(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``rows`` with a ``shard`` and a gapless ``slot`` in it.
 
-    ``rows`` has ``doc_id`` and ``ring_key``, a hash of the text.  Repeated rows get
+    ``rows`` has ``doc_id`` and ``ring_key``, a hash of the text; wrap columns of your own
+    in one struct, so that their names cannot clash.  Repeated rows get
     slots of their own; an empty table stays empty.
     """
     spark = rows.sparkSession
@@ -99,6 +100,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot``; columns of these names are replaced."""
-    docs = docs.drop("shard", "slot").withColumn("ring_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return sharded(docs).drop("ring_key")
+    """``docs`` with the columns ``shard`` and ``slot``; columns of these names are replaced.
+
+    Other columns may have any name.  A null text counts as an empty one, repeated rows
+    get slots of their own, and an empty table stays empty.
+    """
+    rows = docs.drop("shard", "slot").select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("ring_key"), F.struct("*").alias("row"))
+    return sharded(rows).select("row.*", "shard", "slot")
