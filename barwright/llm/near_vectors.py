@@ -120,8 +120,11 @@ def near_duplicates(vectors: DataFrame, cell: int = CELL) -> DataFrame:
     and vectors that are null, empty, zero or hold a null or non-finite component,
     link with nothing.  ``component_id`` is the smallest ``vec_id`` reachable by
     links; only that row is kept.
+
+    The search is exact where no label has more than ``cell`` different vectors.  Beyond
+    that, a vector visits near cells only and may miss a few links; a ``cell`` as large as
+    the largest label keeps the search exact, at a cost that grows with its square.
     """
-    spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = vectors.select("vec_id", "label", "embedding").filter(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     usable = usable.withColumn("key", F.xxhash64("embedding"))

@@ -286,7 +286,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of similar texts.
 
-    Texts without words are no copies of each other and stay.
+    Texts without words are no copies of each other and stay.  Rows equal in ``doc_id``
+    and text become one; rows that share only the ``doc_id`` stay or go together.
     """
     kept = similar_texts(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
