@@ -1,9 +1,11 @@
 """Laws of the training steps and the fitted ensemble (small member settings)."""
 
 import tempfile
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -114,3 +116,19 @@ def test_boosting_over_several_tasks_takes_the_same_splits(spark):
     one, three = (boosting.fit_boosted(rows, 3, settings, task_rows=n) for n in (600, 200))
     assert (one.features == three.features).all() and (one.thresholds == three.thresholds).all()
     assert np.allclose(one.values, three.values)
+
+
+def test_fitting_takes_little_more_memory_than_a_byte_per_feature():
+    n, width = 40_000, 50
+    x = np.random.default_rng(7).normal(size=(n, width))
+    edges = np.quantile(x, np.arange(1, boosting.BINS) / boosting.BINS, axis=0).T
+    label = (x[:, 0] > 0).astype(np.int64) + (x[:, 1] > 1)
+    batches = (
+        pa.record_batch([pa.array(list(x[k : k + 2000])), pa.array(label[k : k + 2000])], ["x", "class"]) for k in range(0, n, 2000)
+    )
+    fit = boosting._fitted(edges, np.zeros(3), boosting.BoostSettings(rounds=1, depth=5))
+    tracemalloc.start()
+    (trees,) = fit(batches)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert trees.num_rows == 6 and peak / n < 10 * width
