@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwright import config
 from barwright.operators import boosting
 from barwright.operators import training as tr
+from barwright.plans import models
 
 T0 = datetime(2024, 2, 1)
 SMALL = tr.MemberSettings(boost_colsample_rounds=6, boost_rounds=6, forest_trees=8, forest_depth=4)
@@ -42,6 +43,23 @@ def test_smote_grows_each_class_to_the_largest(spark):
     assert s1[0] >= lo_hi[0] - 1e-9 and s1[1] <= lo_hi[1] + 1e-9
 
 
+def test_classes_are_balanced_once_for_all_steps_before_fitting(spark, monkeypatch):
+    seen, smote = spark.sparkContext.accumulator(0), tr.smote
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def balanced(rows):
+        out = smote(rows)
+        return out.mapInArrow(counted, out.schema)
+
+    monkeypatch.setattr(tr, "smote", balanced)
+    train, _ = models.prepared(spark, rows(spark, {-1: 40, 0: 10, 1: 30}))
+    assert train.count() == 120 and seen.value == 120
+
+
 def test_smote_skips_one_row_classes(spark):
     out = tr.smote(rows(spark, {-1: 40, 0: 10, 1: 1}))
     assert out.count() == 51 and out.where("synthetic").count() == 0
